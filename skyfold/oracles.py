@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating exactly what several reports return.
+
+Used by the tests to compare the Spark jobs with an independent engine over the
+same landing tables, registered as views under their table names.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
