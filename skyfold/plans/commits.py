@@ -74,15 +74,16 @@ class CommitLog:
             stream.close()
         return True
 
-    def write_unit(self, unit: str, df: DataFrame, payload: dict | None = None) -> bool:
-        """Write ``df`` for ``unit`` and publish it, unless the unit is already published."""
+    def write_unit(self, unit: str, df: DataFrame, payload: dict | None = None) -> dict | None:
+        """Write ``df`` for ``unit`` and publish it; returns the marker payload, or
+        None when the unit was already published (its data is then left as is)."""
         if self.is_committed(unit):
-            return False
+            return None
         data_dir = self.new_data_dir(unit)
         df.write.parquet(data_dir)
         body = dict(payload or {})
         body["data"] = data_dir
-        return self.publish(unit, body)
+        return body if self.publish(unit, body) else None
 
     def read_units(self, units: list[str] | None = None) -> DataFrame | None:
         """The published data of ``units`` (all when None) as one DataFrame."""

@@ -44,8 +44,9 @@ class StatisticsStore:
 
     def _publish(self, unit: str, df: DataFrame, payload: dict) -> bool:
         published = self.log.write_unit(unit, df, payload)
-        self._head = None
-        return published
+        # Another attempt may have published the unit first: list again then.
+        self._head = (unit, published) if published is not None else None
+        return published is not None
 
     def snapshot(self) -> DataFrame | None:
         head = self.latest()
