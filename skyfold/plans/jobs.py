@@ -17,7 +17,7 @@ from skyfold.plans.commits import write_fresh
 from skyfold.plans.statistics_store import fold_batches, upsert_newest_batch
 from skyfold.session import new_run_dir
 from skyfold.sources.ontime import line_errors, parse_lines, staging_fields
-from skyfold.sources.tables import read_table
+from skyfold.sources.tables import read_table, spread
 
 GHOST_WINDOW_SECONDS = 600
 FLIGHTS_VIEW = "flights"
@@ -28,7 +28,7 @@ def _legs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "ontime_lines")
+    return spread(read_table(spark, base_dir, "ontime_lines"))
 
 
 def _tickets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -315,13 +315,11 @@ def predict_cancellation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def predict_arrival_delay(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Arrival delay of held-out legs from a model fitted on training legs."""
+    """Arrival delay of held-out legs from medians fitted on training legs."""
     legs = _legs(spark, base_dir).where(F.col("arr_delay").isNotNull()).withColumn(
         "label", F.col("arr_delay").cast("double")
     )
     train, held = models.split_by_id(legs)
-    encoder, model = models.fit_delay(train)
-    out = new_run_dir(spark, "model_arrival_delay")
-    model.write().save(f"{out}/model")
-    encoder.save(f"{out}/encodings")
-    return models.score_delay(encoder, model, held.drop("label", "arr_delay"))
+    model = models.HourlyMedianDelay.fit(train)
+    model.save(f"{new_run_dir(spark, 'model_arrival_delay')}/medians")
+    return model.predict(held.drop("label", "arr_delay"))

@@ -19,3 +19,16 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base_dir``."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than the cluster has.
+
+    Large inputs already arrive in many splits and pass through unchanged; a
+    small input stored as one row group would otherwise run CPU-heavy per-row
+    work (regex validation) in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
