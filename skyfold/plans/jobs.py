@@ -169,7 +169,8 @@ def _repaired_legs(spark: SparkSession, base_dir: str, with_depth: bool = False)
     legs = ghosts.with_departure_arrival(_legs(spark, base_dir)).withColumn(
         "was_ghost", F.coalesce(F.col("arr_time") == -1, F.lit(False))
     )
-    return ghosts.repair_ghosts(legs, GHOST_WINDOW_SECONDS, id_col="leg_id", with_depth=with_depth)
+    return ghosts.repair_ghosts(legs, GHOST_WINDOW_SECONDS, id_col="leg_id", with_depth=with_depth,
+                                checkpoint=True)
 
 
 def ghost_chain_depths(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -185,7 +186,7 @@ def repair_ghosts_from_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse lines keeping negative values, repair ghosts within 600 s, write the result."""
     flights = parse_lines(_lines(spark, base_dir), signed=True)
     timed = ghosts.with_departure_arrival(flights)
-    repaired = ghosts.repair_ghosts(timed, GHOST_WINDOW_SECONDS, id_col="line_id").select(
+    repaired = ghosts.repair_ghosts(timed, GHOST_WINDOW_SECONDS, id_col="line_id", checkpoint=True).select(
         "line_id", "flight_num", "departure_ts", "arr_time", "crs_arr_time", "dest", "repaired"
     )
     return write_fresh(repaired, new_run_dir(spark, "flights_repaired"))
