@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.llm.common import row_key, save
+from skyfold.llm.common import broadcast_if_small, row_key, save
 from skyfold.llm.decontaminate import find_leaks
 from skyfold.llm.mixing import mix_documents
 from skyfold.llm.sharding import interleave_shards
@@ -35,15 +35,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """Keep one document of each group linked by 80 % common five-word shingles."""
     keyed = docs.withColumn("_key", row_key(docs))
     groups = similar_sets(keyed.select(F.col("_key").alias("doc_id"), "text"))
-    copies = groups.where("component_id != doc_id").select(F.col("doc_id").alias("_key")).distinct()
-    return keyed.join(copies, "_key", "left_anti").dropDuplicates(["_key"]).select(*docs.columns)
+    copies = save(groups.where("component_id != doc_id").select(F.col("doc_id").alias("_key")).distinct(), "near_copies")
+    return keyed.join(broadcast_if_small(copies), "_key", "left_anti").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that contain benchmark passages."""
     keyed = docs.withColumn("_key", row_key(docs))
     leaks = find_leaks(keyed.select(F.col("_key").alias("key"), "text"), read_table(spark, folder, "benchmark"))
-    return keyed.join(save(leaks.select(F.col("key").alias("_key")), "leaks"), "_key", "left_anti").select(*docs.columns)
+    return keyed.join(broadcast_if_small(save(leaks.select(F.col("key").alias("_key")), "leaks")), "_key", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -37,6 +37,14 @@ def save(df: DataFrame, job: str) -> DataFrame:
     return write_fresh(df, new_run_dir(df.sparkSession, job))
 
 
+def broadcast_if_small(saved: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """Mark a saved table of a few numbers per row for broadcast, unless it has more than ``rows`` rows.
+
+    Joined with texts, it spares the shuffle of all texts; beyond the limit Spark joins by shuffle.
+    """
+    return F.broadcast(saved) if saved.count() <= rows else saved
+
+
 def mix64(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that close inputs give unrelated outputs."""
     x = (x ^ (x >> np.uint64(30))) * _MIX_A

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyfold.llm.common import row_key, save, words
+from skyfold.llm.common import broadcast_if_small, row_key, save, words
 from skyfold.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
@@ -126,8 +126,8 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as :func:`mix_sources` says."""
     keyed = docs.withColumn("_key", row_key(docs))
     mix = mix_sources(keyed.select(F.col("_key").alias("key"), "source", F.size(words(F.col("text"))).alias("size")), **options)
-    copies = mix.groupBy("key").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    return keyed.join(copies, keyed["_key"] == copies["key"]).withColumn(
+    copies = save(mix.groupBy("key").agg(F.max("copies").alias("_copies")).where("_copies > 0"), "mix_copies")
+    return keyed.join(broadcast_if_small(copies), keyed["_key"] == copies["key"]).withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyfold.llm.common import mix64, save, word_hashes
+from skyfold.llm.common import broadcast_if_small, mix64, save, word_hashes
 from skyfold.sources.tables import read_table
 
 LEAD = 32
@@ -108,6 +108,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     before = rows.withColumns({"other": F.lag("doc_id").over(order), "other_at": F.lag("at").over(order)})
     pairs = save(before.where("other is not null and other != doc_id").groupBy("doc_id", "other").agg(
         F.collect_list(F.struct("at", "other_at")).alias("anchors")), "repeat_pairs")
+    involved = save(pairs.select(F.explode(F.array("doc_id", "other")).alias("doc_id")).distinct(), "repeat_involved")
+    texts = texts.join(broadcast_if_small(involved), "doc_id")
     with_text = pairs.join(texts, "doc_id").join(
         texts.select(F.col("doc_id").alias("other"), F.col("text").alias("other_text")), "other")
     spans = with_text.mapInArrow(_extend_rows(min_words), "doc_id long, first_word long, end_word long, other long")

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyfold.llm.common import gram_hashes, mix64, save, word_hashes
+from skyfold.llm.common import broadcast_if_small, gram_hashes, mix64, save, word_hashes
 from skyfold.llm.components import connected_components
 from skyfold.sources.tables import read_table
 
@@ -211,8 +211,9 @@ def similar_sets(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
                  "similar_sets_pairs")
 
     first = indexed.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
-    involved = pairs.select(F.explode(F.array("lead", "class")).alias("class")).distinct().join(first, "class")
-    texts = docs.select("doc_id", "text").join(involved, "doc_id")
+    involved = save(pairs.select(F.explode(F.array("lead", "class")).alias("class")).distinct().join(first, "class")
+                    .select("doc_id").distinct(), "similar_sets_involved")
+    texts = docs.select("doc_id", "text").join(broadcast_if_small(involved), "doc_id")
     sets = save(texts.mapInArrow(_text_sets(n), "class long, grams binary").dropDuplicates(["class"]), "similar_sets_grams")
     compared = save(
         pairs.join(sets, "class").join(sets.select(F.col("class").alias("lead"), F.col("grams").alias("lead_grams")), "lead")

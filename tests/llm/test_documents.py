@@ -194,15 +194,15 @@ def test_toxic_words_are_learned(spark):
     rng = random.Random(6)
     plain = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(400)]
     rows = []
-    for i in range(600):
+    for i in range(1400):
         bad = i % 4 == 0
         words = rng.sample(plain, 40) + ([rng.choice(["vilefool", "vilefoolish", "rotter"])] if bad else [])
         rng.shuffle(words)
         rows.append((i, " ".join(words), int(i % 7 == 0), int(bad)))
     table = spark.createDataFrame(rows, "doc_id long, text string, is_poor int, is_toxic int")
-    chain = toxicity.fit_chain(table.where("doc_id < 400"))
-    odd = spark.createDataFrame([(900, None), (901, "")], "doc_id long, text string")
-    scored = toxicity.score_toxicity(table.where("doc_id >= 400").select("doc_id", "text").union(odd), chain).collect()
-    right = sum((r.toxic >= 0.5) == (r.doc_id < 900 and r.doc_id % 4 == 0) for r in scored)
+    chain = toxicity.fit_chain(table.where("doc_id < 1000"))
+    odd = spark.createDataFrame([(9000, None), (9001, "")], "doc_id long, text string")
+    scored = toxicity.score_toxicity(table.where("doc_id >= 1000").select("doc_id", "text").union(odd), chain).collect()
+    right = sum((r.toxic >= 0.5) == (r.doc_id < 9000 and r.doc_id % 4 == 0) for r in scored)
     assert right >= 0.97 * len(scored), right
-    assert all(r.toxic < 0.5 for r in scored if r.doc_id >= 900)
+    assert all(r.toxic < 0.5 for r in scored if r.doc_id >= 9000)
