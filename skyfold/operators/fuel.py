@@ -37,9 +37,9 @@ def price_gaps(prices: DataFrame) -> DataFrame:
     """Calendar months strictly between the first and last priced month that have no price."""
     present = prices.select(_month_index(F.col("year"), F.col("month")).alias("idx")).distinct()
     bounds = present.agg(F.min("idx").alias("lo"), F.max("idx").alias("hi"))
-    candidates = bounds.select(F.explode(F.sequence(F.col("lo") + 1, F.col("hi") - 1)).alias("idx")).where(
-        F.col("idx").isNotNull()
-    )
+    # With one or two neighbouring months there is nothing between, and sequence would count down.
+    between = F.when(F.col("hi") - F.col("lo") > 1, F.sequence(F.col("lo") + 1, F.col("hi") - 1))
+    candidates = bounds.select(F.explode(between).alias("idx"))
     gaps = candidates.join(present, "idx", "left_anti")
     return gaps.select(
         F.floor(F.col("idx") / 12).cast("int").alias("year"),

@@ -176,3 +176,16 @@ def ghost_rate(legs: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("legs"), F.sum(ghost).cast("bigint").alias("ghosts"))
         .withColumn("ghost_share", F.col("ghosts") / F.col("legs"))
     )
+
+
+def punctuality(legs: DataFrame, late_minutes: int = 15) -> DataFrame:
+    """Punctuality per carrier, year and month, with subtotals per year and carrier and a total.
+
+    Subtotals have a null month, year or carrier. Legs without an arrival delay
+    count in ``legs`` only.
+    """
+    rows = legs.select("carrier", F.year("flight_date").alias("year"), F.month("flight_date").alias("month"), "cancelled", "arr_delay")
+    return rows.rollup("carrier", "year", "month").agg(
+        F.count("*").alias("legs"), F.count_if(F.col("cancelled") == "Cancel").alias("cancelled_legs"),
+        F.count_if(F.col("arr_delay") < late_minutes).alias("on_time"), F.count_if(F.col("arr_delay") >= late_minutes).alias("late"),
+    ).where("legs > 0").withColumn("on_time_share", F.col("on_time") / F.col("legs"))

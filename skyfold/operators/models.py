@@ -25,7 +25,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Context keys whose cancellation rate is a feature.
@@ -89,6 +89,14 @@ class TargetEncoder:
     def save(self, path: str) -> None:
         for keys, table in self.tables.items():
             table.write.parquet(f"{path}/{'__'.join(keys)}")
+        spark = next(iter(self.tables.values())).sparkSession
+        spark.createDataFrame([(self.prior, self.strength)], "prior double, strength double").write.parquet(f"{path}/smoothing")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, keys: Sequence[Sequence[str]]) -> "TargetEncoder":
+        """Read back what :meth:`save` wrote; the training rows are not needed."""
+        smoothing = spark.read.parquet(f"{path}/smoothing").first()
+        return cls({tuple(k): spark.read.parquet(f"{path}/{'__'.join(k)}") for k in keys}, smoothing["prior"], smoothing["strength"])
 
 
 def _log_rates(df: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
@@ -109,6 +117,16 @@ def fit_cancellation(train: DataFrame) -> tuple[TargetEncoder, PipelineModel]:
     return encoder, pipeline.fit(data)
 
 
+def save_cancellation(encoder: TargetEncoder, model: PipelineModel, path: str) -> None:
+    """Save the fitted model with all that scoring needs."""
+    model.write().save(f"{path}/model")
+    encoder.save(f"{path}/encodings")
+
+
+def load_cancellation(spark: SparkSession, path: str) -> tuple[TargetEncoder, PipelineModel]:
+    return TargetEncoder.load(spark, f"{path}/encodings", CANCEL_KEYS), PipelineModel.load(f"{path}/model")
+
+
 def score_cancellation(encoder: TargetEncoder, model: PipelineModel, legs: DataFrame) -> DataFrame:
     data = _log_rates(encoder.transform(schedule_columns(legs)), CANCEL_KEYS)
     return model.transform(data).select("leg_id", vector_to_array("probability")[1].alias("probability"))

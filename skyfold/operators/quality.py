@@ -56,17 +56,17 @@ def errors_by_field(errors: DataFrame) -> DataFrame:
     return errors.groupBy("field").agg(F.count(F.lit(1)).alias("error_rows"))
 
 
-def late_arriving_lines(flights: DataFrame) -> DataFrame:
+def late_arriving_lines(records: DataFrame) -> DataFrame:
     """Parsed lines delivered in a file for a later month than their flight date.
 
-    ``flights`` are parsed lines that kept ``file_name`` and ``received_at``.
+    ``records`` are parsed lines that kept ``file_name`` and ``received_at``.
     """
     fy = F.regexp_extract("file_name", FILE_MONTH_PATTERN, 1)
     fm = F.regexp_extract("file_name", FILE_MONTH_PATTERN, 2)
     file_month = F.when(fy != "", fy.cast("int") * 12 + fm.cast("int") - 1)
     flight_month = F.year("flight_date") * 12 + F.month("flight_date") - 1
     return (
-        flights.withColumn("months_late", (file_month - flight_month).cast("int"))
+        records.withColumn("months_late", (file_month - flight_month).cast("int"))
         .where(F.col("months_late") > 0)
         .select("line_id", "file_name", "flight_date", "received_at", "months_late")
     )

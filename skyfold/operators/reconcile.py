@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 LEG_KEY = ("flight_date", "carrier", "flight_num", "origin", "dest", "crs_dep_time")
 
 
-def reconcile_sources(flights: DataFrame, legs: DataFrame, key: Sequence[str] = LEG_KEY) -> DataFrame:
+def reconcile_sources(records: DataFrame, legs: DataFrame, key: Sequence[str] = LEG_KEY) -> DataFrame:
     """Scheduled legs whose number of records differs between the two sources.
 
     Both sides are counted per key before the full outer join, so duplicates
@@ -21,7 +21,7 @@ def reconcile_sources(flights: DataFrame, legs: DataFrame, key: Sequence[str] =
     ``count_differs``).
     """
     key = list(key)
-    a = flights.groupBy(*key).agg(F.count(F.lit(1)).alias("in_lines"))
+    a = records.groupBy(*key).agg(F.count(F.lit(1)).alias("in_lines"))
     b = legs.groupBy(*key).agg(F.count(F.lit(1)).alias("in_legs"))
     both = a.join(b, [a[k].eqNullSafe(b[k]) for k in key], "full_outer").select(
         *[F.coalesce(a[k], b[k]).alias(k) for k in key],

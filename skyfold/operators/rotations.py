@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,3 +25,20 @@ def rotation_paths(legs: DataFrame) -> DataFrame:
         F.array(F.element_at("_legs", -1)["dest"]),
     )
     return grouped.select("carrier", "flight_num", "flight_date", "legs", path.alias("path"), "cancelled_legs")
+
+
+def delay_propagation(legs: DataFrame) -> DataFrame:
+    """How much of a leg's arrival delay the leg before it in its rotation passed on.
+
+    Only legs that depart from the airport where the leg before them went have a
+    row. ``passed_on`` is the smaller of both delays, 0 if either leg was on time.
+    """
+    order = Window.partitionBy("carrier", "flight_num", "flight_date").orderBy("crs_dep_time", "leg_id")
+    rows = legs.select("leg_id", "carrier", "flight_num", "flight_date", "origin", "dest", "crs_dep_time", "arr_delay").withColumns({
+        "previous_leg_id": F.lag("leg_id").over(order), "previous_arr_delay": F.lag("arr_delay").over(order),
+        "previous_dest": F.lag("dest").over(order)})
+    both = F.col("previous_arr_delay").isNotNull() & F.col("arr_delay").isNotNull()
+    passed = F.when(both, F.greatest(F.lit(0), F.least("previous_arr_delay", "arr_delay")))
+    return rows.where(F.upper("previous_dest") == F.upper("origin")).withColumn("passed_on", passed).select(
+        "leg_id", "carrier", "flight_num", "flight_date", "previous_leg_id", "previous_arr_delay", "arr_delay", "passed_on",
+        F.when(F.col("arr_delay") > 0, F.col("passed_on") / F.col("arr_delay")).alias("passed_share"))

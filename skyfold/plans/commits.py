@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -64,14 +65,22 @@ class CommitLog:
     def publish(self, unit: str, payload: dict) -> bool:
         """Create the marker for ``unit``; False if another attempt already did."""
         fs, path, jvm = _fs(self.spark, self._marker(unit))
-        try:
-            stream = fs.create(path, False)
-        except Exception:  # the marker exists: the unit was committed before
-            return False
+        draft = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_drafts/{uuid.uuid4().hex}")
+        stream = fs.create(draft, False)
         try:
             stream.write(bytearray(json.dumps(payload).encode("utf-8")))
         finally:
             stream.close()
+        # The marker appears whole or not at all; an existing one is never replaced.
+        fs.mkdirs(path.getParent())
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        options = self.spark.sparkContext._gateway.new_array(getattr(jvm, "org.apache.hadoop.fs.Options$Rename"), 0)
+        try:
+            files.rename(fs.makeQualified(draft), fs.makeQualified(path), options)
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() != "FileAlreadyExistsException":
+                raise
+            return False
         return True
 
     def write_unit(self, unit: str, df: DataFrame, payload: dict | None = None) -> dict | None:

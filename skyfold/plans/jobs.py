@@ -1,7 +1,7 @@
 """One job per report: each takes a session and the folder holding the landing
 tables (``<base_dir>/<table>.parquet``) and returns the report as a DataFrame.
 
-Jobs whose output is a table other jobs build on (typed flights, staging,
+Jobs whose output is a table other jobs build on (typed records, staging,
 deduplicated legs, current fuel prices, quarantine, repaired legs, fitted
 models, statistics snapshots) write it under a fresh folder of the session's
 work root (see :mod:`skyfold.session`) and return the table read back.
@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from skyfold.operators import fuel, ghosts, legs as leg_ops, models, passengers, quality, reconcile, rotations
 from skyfold.plans.commits import write_fresh
-from skyfold.plans.statistics_store import fold_batches, upsert_newest_batch
+from skyfold.plans.statistics_store import fold_batches, statistics_history, upsert_newest_batch
 from skyfold.session import new_run_dir
-from skyfold.sources.ontime import line_errors, parse_lines, staging_fields
+from skyfold.sources.ontime import line_errors, parse_lines, staging_fields, scheduled_keys
 from skyfold.sources.tables import read_table, spread
 
 GHOST_WINDOW_SECONDS = 600
-FLIGHTS_VIEW = "flights"
+RECORDS_VIEW = "records"
 
 
 def _legs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,15 +48,15 @@ def read_flight_csv_staging(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_flight_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed flights from the valid on-time lines, written and registered as ``flights``."""
+    """Typed records from the valid on-time lines, written and registered as ``records``."""
     typed = parse_lines(_lines(spark, base_dir))
-    table = write_fresh(typed, new_run_dir(spark, "flights"))
-    table.createOrReplaceTempView(FLIGHTS_VIEW)
-    return spark.table(FLIGHTS_VIEW)
+    table = write_fresh(typed, new_run_dir(spark, "records"))
+    table.createOrReplaceTempView(RECORDS_VIEW)
+    return spark.table(RECORDS_VIEW)
 
 
 def parse_flight_lines_signed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed flights accepting negative integers (early arrivals, ghost marker -1)."""
+    """Typed records accepting negative integers (early arrivals, ghost marker -1)."""
     return parse_lines(_lines(spark, base_dir), signed=True)
 
 
@@ -82,8 +82,8 @@ def duplicate_flight_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_arriving_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    flights = parse_lines(_lines(spark, base_dir), keep=("line_id", "file_name", "received_at"))
-    return quality.late_arriving_lines(flights)
+    records = parse_lines(_lines(spark, base_dir), keep=("line_id", "file_name", "received_at"))
+    return quality.late_arriving_lines(records)
 
 
 def flight_records_join_lines_legs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,9 +92,9 @@ def flight_records_join_lines_legs(spark: SparkSession, base_dir: str) -> DataFr
     Both sides are deduplicated first: resent lines and re-reported legs are
     deliveries of the same leg, not extra legs.
     """
-    flights = parse_lines(_lines(spark, base_dir), signed=True).drop("line_id").distinct()
+    records = scheduled_keys(_lines(spark, base_dir))
     legs = quality.dedupe_legs(_legs(spark, base_dir))
-    return reconcile.reconcile_sources(flights, legs)
+    return reconcile.reconcile_sources(records, legs)
 
 
 # --- flight legs -------------------------------------------------------------
@@ -184,20 +184,22 @@ def ghost_repair_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def repair_ghosts_from_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse lines keeping negative values, repair ghosts within 600 s, write the result."""
-    flights = parse_lines(_lines(spark, base_dir), signed=True)
-    timed = ghosts.with_departure_arrival(flights)
+    records = parse_lines(_lines(spark, base_dir), signed=True)
+    timed = ghosts.with_departure_arrival(records)
     repaired = ghosts.repair_ghosts(timed, GHOST_WINDOW_SECONDS, id_col="line_id", checkpoint=True).select(
         "line_id", "flight_num", "departure_ts", "arr_time", "crs_arr_time", "dest", "repaired"
     )
-    return write_fresh(repaired, new_run_dir(spark, "flights_repaired"))
+    return write_fresh(repaired, new_run_dir(spark, "records_repaired"))
 
 
 # --- fuel --------------------------------------------------------------------
 
 def latest_fuel_prices(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current price per month after restatements, written as the current price table."""
+    """Current price per month after restatements, written and registered as ``current_fuel_prices``."""
     current = fuel.latest_prices(_prices(spark, base_dir))
-    return write_fresh(current, new_run_dir(spark, "fuel_prices_current"))
+    table = write_fresh(current, new_run_dir(spark, "fuel_prices_current"))
+    table.createOrReplaceTempView("current_fuel_prices")
+    return table
 
 
 def fuel_price_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -235,8 +237,8 @@ def unpriced_flight_months(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cheapest_fuel_month_from_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """From raw on-time lines and fuel prices: each origin's cheapest fuel month."""
-    flights = parse_lines(_lines(spark, base_dir))
-    return fuel.cheapest_month(fuel.fuel_cost(flights, _prices(spark, base_dir)))
+    records = parse_lines(_lines(spark, base_dir))
+    return fuel.cheapest_month(fuel.fuel_cost(records, _prices(spark, base_dir)))
 
 
 # --- passengers --------------------------------------------------------------
@@ -289,19 +291,56 @@ def upsert_airport_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def resume_statistics_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fold all ticket batches day by day, stopping after three commits and resuming.
+    """Fold all ticket batches day by day, stopping after three and resuming.
 
-    The second call starts from the published snapshots of the first, as a
-    restarted job would; the result is the statistics after every batch.
+    The second call starts from the published days of the first, as a restarted
+    job would; the result is the statistics after every batch.
     """
     root = new_run_dir(spark, "airport_statistics")
     args = (read_table(spark, base_dir, "airport_stats"), _tickets(spark, base_dir), _legs(spark, base_dir))
-    fold_batches(spark, root, *args, max_commits=3)
-    return fold_batches(spark, root, *args).drop("as_of")
+    fold_batches(spark, root, *args, max_batches=3)
+    return fold_batches(spark, root, *args).table()
+
+
+def airport_statistics_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The airport statistics as they stood after each daily ticket batch."""
+    return statistics_history(fold_batches(
+        spark, new_run_dir(spark, "airport_statistics"), read_table(spark, base_dir, "airport_stats"),
+        _tickets(spark, base_dir), _legs(spark, base_dir)))
+
+
+def carrier_punctuality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return leg_ops.punctuality(quality.dedupe_legs(_legs(spark, base_dir)))
+
+
+def delay_propagation_by_rotation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rotations.delay_propagation(quality.dedupe_legs(_legs(spark, base_dir)))
+
+
+def list_ghost_legs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Legs of the operations feed that did not land where planned, before any repair."""
+    return ghosts.ghosts(_legs(spark, base_dir))
+
+
+def repair_ghost_legs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repair the ghost legs of the operations feed within 600 s and write all legs."""
+    legs = _legs(spark, base_dir)
+    repaired = ghosts.repair_ghosts(ghosts.with_departure_arrival(legs), GHOST_WINDOW_SECONDS, checkpoint=True)
+    return write_fresh(repaired.select(*legs.columns, "departure_ts", "repaired"), new_run_dir(spark, "legs_repaired"))
 
 
 # --- models ------------------------------------------------------------------
 
+def score_cancellation_with_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score the legs of 2008 with a model that was fitted on earlier years, saved and loaded."""
+    legs = _legs(spark, base_dir)
+    new_year = F.lit("2008-01-01").cast("date")
+    label = F.when(F.col("cancelled") == "Cancel", 1.0).otherwise(0.0)
+    path = new_run_dir(spark, "model_cancellation")
+    models.save_cancellation(*models.fit_cancellation(legs.where(F.col("flight_date") < new_year).withColumn("label", label)), path)
+    return models.score_cancellation(*models.load_cancellation(spark, path), legs.where(F.col("flight_date") >= new_year))
+
+
 def predict_cancellation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cancellation probability of held-out legs from a model fitted on training legs."""
     legs = _legs(spark, base_dir).withColumn(
@@ -310,8 +349,7 @@ def predict_cancellation(spark: SparkSession, base_dir: str) -> DataFrame:
     train, held = models.split_by_id(legs)
     encoder, model = models.fit_cancellation(train)
     out = new_run_dir(spark, "model_cancellation")
-    model.write().save(f"{out}/model")
-    encoder.save(f"{out}/encodings")
+    models.save_cancellation(encoder, model, out)
     return models.score_cancellation(encoder, model, held.drop("label"))
 
 

@@ -1,84 +1,56 @@
 """A durable airport-statistics table that ticket batches are folded into.
 
-The table is a sequence of snapshots. Each snapshot is published through a
-:class:`~skyfold.plans.commits.CommitLog` unit named after the last ticket batch
-(``batch_date``) it includes, and the marker records every batch date it
-applied. A restart reads the newest snapshot and continues with the batches
-after it, so a batch is never applied twice or partly, whatever the stops.
-
-The statistics themselves are small (one row per airport with four counter
-maps), so each snapshot is written whole; the tickets are only read for the
-batches being applied, through a pushed-down ``batch_date`` filter.
+The table is the sum of published units: the statistics it started from, and one
+small unit per ticket batch or stream micro-batch, in counter form (origin,
+dimension, key, n). Each unit is published once through a
+:class:`~skyfold.plans.commits.CommitLog`. A restart publishes what is missing,
+so no batch is lost, applied twice or applied in part, whatever the stops.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyfold.operators.passengers import STAT_MAPS, airport_statistics_long, merge_statistics
 from skyfold.operators.counters import explode_maps, pack_maps
+from skyfold.operators.passengers import STAT_MAPS, airport_statistics_long, flight_origins, statistics_long
 from skyfold.plans.commits import CommitLog
 
-STATS_COLUMNS = ("origin", "as_of", *STAT_MAPS)
+START = "start"
+UNIT_SCHEMA = "origin string, dimension string, key string, n bigint"
 
 
 class StatisticsStore:
-    """Snapshots of per-origin statistics keyed by the last applied batch date."""
+    """Published counters per origin; the table is their sum."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, start: DataFrame):
         self.spark = spark
         self.log = CommitLog(spark, root)
-        self._head: tuple[str, dict] | None = None
-
-    def latest(self) -> tuple[str, dict] | None:
-        """The newest published snapshot (unit, marker), listed once per store object."""
-        if self._head is None:
-            done = self.log.committed()
-            if done:
-                unit = max(done)
-                self._head = (unit, done[unit])
-        return self._head
-
-    def _publish(self, unit: str, df: DataFrame, payload: dict) -> bool:
-        published = self.log.write_unit(unit, df, payload)
-        # Another attempt may have published the unit first: list again then.
-        self._head = (unit, published) if published is not None else None
-        return published is not None
-
-    def snapshot(self) -> DataFrame | None:
-        head = self.latest()
-        if head is None:
-            return None
-        return self.spark.read.parquet(head[1]["data"]).select(*STATS_COLUMNS)
-
-    def applied_batches(self) -> list[str]:
-        head = self.latest()
-        return [] if head is None else head[1].get("applied", [])
-
-    def bootstrap(self, stats: DataFrame, as_of: date) -> None:
-        """Publish ``stats`` as the first snapshot unless the store has one."""
-        if self.latest() is None:
-            unit = as_of.isoformat()
-            self._publish(unit, stats.select(*STATS_COLUMNS), {"applied": [], "as_of": unit})
-
-    def apply(self, batch_long: DataFrame, batch_dates: list[str]) -> bool:
-        """Fold long-form statistics of ``batch_dates`` into a new snapshot."""
-        current = self.snapshot()
-        last = batch_dates[-1]
-        batch = pack_maps(batch_long, ["origin"], STAT_MAPS)
-        merged = merge_statistics(current.drop("as_of"), batch).withColumn(
-            "as_of", F.lit(last).cast("date")
-        )
-        applied = self.applied_batches() + batch_dates
-        return self._publish(last, merged.select(*STATS_COLUMNS), {"applied": applied, "as_of": last})
-
-
-def stored_as_of(stats: DataFrame) -> date:
-    """The date the stored statistics cover up to (a one-value aggregate)."""
-    return stats.agg(F.max("as_of")).first()[0]
+        self.log.write_unit(START, explode_maps(start, ["origin"], STAT_MAPS))
+
+    def add(self, unit: str, counters: DataFrame) -> bool:
+        """Publish the counters of ``unit``; False if that was done before."""
+        return self.log.write_unit(unit, counters.select("origin", "dimension", "key", "n")) is not None
+
+    def counters(self) -> DataFrame:
+        """All published counters; those of a day carry its ``batch_date``."""
+        whole, days = [], {}
+        for marker in self.log.committed().values():
+            if "day" in marker:
+                days.setdefault(marker["data"], []).append(marker["day"])
+            else:
+                whole.append(marker["data"])
+        rows = self.spark.read.schema(UNIT_SCHEMA).parquet(*whole).withColumn("batch_date", F.lit(None).cast("date"))
+        for folder, published in days.items():
+            staged = self.spark.read.schema(UNIT_SCHEMA + ", batch_date date").parquet(folder)
+            rows = rows.unionByName(staged.where(F.col("batch_date").cast("string").isin(published)))
+        return rows
+
+    def table(self) -> DataFrame:
+        """The statistics after all published units, one row per origin."""
+        return pack_maps(self.counters(), ["origin"], STAT_MAPS)
 
 
 def upsert_newest_batch(spark: SparkSession, store_root: str, stats: DataFrame, tickets: DataFrame,
@@ -88,59 +60,56 @@ def upsert_newest_batch(spark: SparkSession, store_root: str, stats: DataFrame,
     Returns one row per origin in the stored table or the batch, ``as_of`` set to
     the batch date, maps summed key by key (a missing side counts as empty).
     """
-    store = StatisticsStore(spark, store_root)
-    store.bootstrap(stats, stored_as_of(stats))
+    store = StatisticsStore(spark, store_root, stats)
     if batch_date is None:
         batch_date = tickets.agg(F.max("batch_date")).first()[0]
-    batch = tickets.where(F.col("batch_date") == F.lit(batch_date))
-    store.apply(airport_statistics_long(batch, legs), [batch_date.isoformat()])
-    return store.snapshot()
+    store.add(str(batch_date), airport_statistics_long(tickets.where(F.col("batch_date") == F.lit(batch_date)), legs))
+    return store.table().select("origin", F.lit(batch_date).cast("date").alias("as_of"), *STAT_MAPS)
 
 
 def fold_batches(spark: SparkSession, store_root: str, stats: DataFrame, tickets: DataFrame,
-                 legs: DataFrame, batches_per_commit: int = 92, max_commits: int | None = None) -> DataFrame:
-    """Apply every ticket batch after the stored one, in date order, durably.
-
-    Per-batch statistics of all pending batches are computed in one distributed
-    pass (grouped by batch date, origin and counter value) and written to the
-    store; they are then folded into snapshots ``batches_per_commit`` dates at a
-    time. ``max_commits`` stops early, as a stopped job would; calling again
-    resumes after the last published batch.
+                 legs: DataFrame, max_batches: int | None = None) -> StatisticsStore:
+    """Apply every ticket batch that is not applied yet, one day at a time, in date order.
+
+    The counters of all pending days are computed in one pass into a new folder;
+    each day is then published on its own. ``max_batches`` stops early, as a
+    stopped job would; calling again goes on after the last published day.
+    """
+    store = StatisticsStore(spark, store_root, stats)
+    applied = set(store.log.committed())
+    dates = sorted(str(d) for (d,) in tickets.select("batch_date").distinct().collect())
+    pending = [d for d in dates if d not in applied][:max_batches]
+    if pending:
+        folder = store.log.new_data_dir("days")
+        rows = tickets.where(F.col("batch_date").cast("string").isin(pending))
+        airport_statistics_long_by_batch(rows, legs).write.parquet(folder)
+        for day in pending:
+            store.log.publish(day, {"data": folder, "day": day})
+    return store
+
+
+def statistics_history(store: StatisticsStore) -> DataFrame:
+    """The table as it stood after each applied day: as_of, origin and the four maps.
+
+    A counter keeps its running total from the day it changes until the day before
+    it changes again, so each day's table is put together without the others.
     """
-    store = StatisticsStore(spark, store_root)
-    store.bootstrap(stats, stored_as_of(stats))
-    last = store.latest()[0]
-    pending = tickets.where(F.col("batch_date") > F.lit(last).cast("date"))
-    per_batch = airport_statistics_long_by_batch(pending, legs)
-    staged_root = f"{store_root}/pending/{last}"
-    staged = CommitLog(spark, staged_root)
-    staged.write_unit("batches", per_batch)
-    per_batch = staged.read_units(["batches"])
-    if per_batch is None:
-        return store.snapshot()
-    dates = sorted(d.isoformat() for (d,) in per_batch.select("batch_date").distinct().collect())
-    commits = 0
-    for i in range(0, len(dates), batches_per_commit):
-        if max_commits is not None and commits >= max_commits:
-            break
-        chunk = dates[i:i + batches_per_commit]
-        part = per_batch.where(F.col("batch_date").isin(*chunk)).drop("batch_date")
-        store.apply(part, chunk)
-        commits += 1
-    return store.snapshot()
+    days = sorted(marker["day"] for marker in store.log.committed().values() if "day" in marker)
+    place = F.map_from_arrays(F.array(*map(F.lit, days)), F.array(*map(F.lit, range(len(days)))))
+    changes = store.counters().withColumn("first", F.coalesce(F.try_element_at(place, F.col("batch_date").cast("string")), F.lit(0)))
+    changes = changes.groupBy("origin", "dimension", "key", "first").agg(F.sum("n").alias("n"))
+    by_day = Window.partitionBy("origin", "dimension", "key").orderBy("first")
+    lasting = changes.withColumns({"n": F.sum("n").over(by_day), "next": F.lead("first", 1, len(days)).over(by_day)})
+    each = lasting.withColumn("day", F.explode(F.sequence("first", F.col("next") - 1)))
+    each = each.withColumn("as_of", F.get(F.array(*map(F.lit, days)), F.col("day")).cast("date"))
+    return pack_maps(each, ["as_of", "origin"], STAT_MAPS)
 
 
 def airport_statistics_long_by_batch(tickets: DataFrame, legs: DataFrame) -> DataFrame:
     """Long-form airport statistics per (batch_date, origin)."""
-    from skyfold.operators.passengers import flight_origins, statistics_long
-
     per_flight = statistics_long(tickets, ["batch_date", "flight_num"])
     return (
         per_flight.join(flight_origins(legs), "flight_num", "inner")
         .groupBy("batch_date", "origin", "dimension", "key")
         .agg(F.sum("n").alias("n"))
     )
-
-
-def explode_statistics(stats: DataFrame) -> DataFrame:
-    return explode_maps(stats, ["origin"], STAT_MAPS)

@@ -118,6 +118,19 @@ def parse_lines(lines: DataFrame, signed: bool = False, keep: Iterable[str] = ("
     return checked.select(F.inline(F.array_compact(F.array(F.when(valid, record)))))
 
 
+def scheduled_keys(lines: DataFrame) -> DataFrame:
+    """Date, carrier, number, route and scheduled departure of every line that states them.
+
+    The other fields may be anything, so cancelled legs without times take part.
+    Verbatim repeats of a line count once.
+    """
+    checked = _checked(split_fields(lines), ["line"], False)
+    valid = F.col("count_ok") & F.col("flight_date").isNotNull() & F.col("flight_num").isNotNull() & F.col("crs_dep_time").isNotNull()
+    text = {name: _field(i).alias(name) for name, i in _TEXT_COLUMNS}
+    key = F.struct("line", "flight_date", text["carrier"], "flight_num", text["origin"], text["dest"], "crs_dep_time")
+    return checked.select(F.inline(F.array_compact(F.array(F.when(valid, key))))).distinct().drop("line")
+
+
 def line_errors(lines: DataFrame, signed: bool = False, keep: Iterable[str] = ("line_id", "line")) -> DataFrame:
     """Every validation error of every line as ``(*keep, field, error)`` rows.
 

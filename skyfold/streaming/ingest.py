@@ -1,4 +1,4 @@
-"""Streaming ingestion of on-time files: typed flights, quarantine, error counts, dedupe."""
+"""Streaming ingestion of on-time files: typed records, quarantine, error counts, dedupe."""
 
 from __future__ import annotations
 
@@ -18,23 +18,23 @@ LINE_SCHEMA = StructType([
 ])
 
 
-def ingest_lines(spark: SparkSession, landing_dir: str, flights_dir: str, quarantine_dir: str,
+def ingest_lines(spark: SparkSession, landing_dir: str, records_dir: str, quarantine_dir: str,
                  checkpoint_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Parse landing lines into the typed flights table and quarantine the bad ones.
+    """Parse landing lines into the typed records table and quarantine the bad ones.
 
-    Two queries share the source: valid lines are appended to ``flights_dir``,
+    Two queries share the source: valid lines are appended to ``records_dir``,
     and every error of the other lines to ``quarantine_dir``. Both use the file
     sink, so a restart after a stop neither loses nor repeats a line. Returns
-    the flights table.
+    the records table.
     """
     lines = read_landing(spark, landing_dir, LINE_SCHEMA, max_files_per_trigger)
-    flights = parse_lines(lines)
+    records = parse_lines(lines)
     errors = line_errors(lines, keep=("line_id", "file_name", "line"))
-    run(flights.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_dir}/flights")
-        .option("path", flights_dir).outputMode("append"))
+    run(records.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_dir}/records")
+        .option("path", records_dir).outputMode("append"))
     run(errors.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_dir}/quarantine")
         .option("path", quarantine_dir).outputMode("append"))
-    return spark.read.parquet(flights_dir)
+    return spark.read.parquet(records_dir)
 
 
 def stream_error_counts(spark: SparkSession, landing_dir: str, counts_root: str, checkpoint_dir: str,

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from skyfold.plans.statistics_store import StatisticsStore, airport_statistics_long_by_batch, stored_as_of
+from skyfold.operators.passengers import airport_statistics_long
+from skyfold.plans.statistics_store import StatisticsStore
 from skyfold.streaming.common import read_landing, run
 
 
@@ -14,21 +14,15 @@ def stream_airport_statistics(spark: SparkSession, landing_dir: str, schema, sta
                               max_files_per_trigger: int | None = 1) -> DataFrame:
     """Fold ticket batches into a statistics store as they land.
 
-    ``legs`` is read whole for attributing tickets to airports. Each
-    micro-batch's statistics are merged into a new snapshot published under
-    its last batch date together with the batch dates it applied; a replayed
-    micro-batch finds its snapshot published and is skipped.
+    ``legs`` is read whole for attributing tickets to airports. The counters of
+    each micro-batch are published under its id, whatever batch dates it holds; a
+    replayed micro-batch finds itself published and is skipped.
     """
     tickets = read_landing(spark, landing_dir, schema, max_files_per_trigger)
-    store = StatisticsStore(spark, store_root)
-    store.bootstrap(stats, stored_as_of(stats))
+    store = StatisticsStore(spark, store_root, stats)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        long = airport_statistics_long_by_batch(batch, legs)
-        dates = sorted(d.isoformat() for (d,) in batch.select("batch_date").distinct().collect())
-        if not dates or set(dates) <= set(store.applied_batches()):
-            return
-        store.apply(long.drop("batch_date"), dates)
+        store.add(f"batch-{batch_id:020d}", airport_statistics_long(batch, legs))
 
     run(tickets.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(fold))
-    return store.snapshot().drop("as_of")
+    return store.table()

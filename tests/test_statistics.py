@@ -3,12 +3,15 @@
 import math
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from skyfold.operators.passengers import (
-    STAT_MAPS, merge_statistics, passenger_bands, ticket_statistics, ticket_violations,
+    STAT_MAPS, airport_statistics, merge_statistics, passenger_bands, ticket_statistics, ticket_violations,
 )
-from skyfold.plans.statistics_store import fold_batches, upsert_newest_batch
+from skyfold.plans.commits import CommitLog
+from skyfold.plans.statistics_store import fold_batches, statistics_history, upsert_newest_batch
+from skyfold.streaming.statistics import stream_airport_statistics
 
 TICKETS = ("ticket_id bigint, flight_num int, passenger struct<name:string, gender:string, age:smallint, "
            "revenue:float>, payer string, batch_date date")
@@ -77,9 +80,9 @@ def test_folding_survives_stops(spark, sf001, tmp_path):
     legs = spark.read.parquet(f"{sf001}/flight_legs.parquet")
     root = str(tmp_path / "store")
     for _ in range(3):
-        fold_batches(spark, root, stats, tickets, legs, batches_per_commit=200, max_commits=2)
-    final = fold_batches(spark, root, stats, tickets, legs, batches_per_commit=200)
-    again = fold_batches(spark, root, stats, tickets, legs, batches_per_commit=200)
+        fold_batches(spark, root, stats, tickets, legs, max_batches=2)
+    final = fold_batches(spark, root, stats, tickets, legs).table()
+    again = fold_batches(spark, root, stats, tickets, legs).table()
     from skyfold.plans.jobs import merge_statistics_tables
     want = as_dicts(merge_statistics_tables(spark, sf001), "origin")
     assert as_dicts(final, "origin") == want
@@ -90,12 +93,59 @@ def test_upsert_law(spark, sf001, tmp_path):
     stats = spark.read.parquet(f"{sf001}/airport_stats.parquet")
     tickets = spark.read.parquet(f"{sf001}/tickets.parquet")
     legs = spark.read.parquet(f"{sf001}/flight_legs.parquet")
-    out = upsert_newest_batch(spark, str(tmp_path / "s"), stats, tickets, legs)
-    newest = tickets.agg(F.max("batch_date")).first()[0]
+    attributed = tickets.join(legs.select("flight_num").distinct(), "flight_num")
+    newest = attributed.agg(F.max("batch_date")).first()[0]
+    out = upsert_newest_batch(spark, str(tmp_path / "s"), stats, tickets, legs, batch_date=newest)
     assert {r.as_of for r in out.select("as_of").distinct().collect()} == {newest}
     before = as_dicts(stats.drop("as_of"), "origin")
     after = as_dicts(out.drop("as_of"), "origin")
     assert set(before) <= set(after)
     total = lambda d: sum(sum(m.values()) for v in d.values() for m in v.values())
-    assert total(after) >= total(before)
+    batch = airport_statistics(tickets.where(F.col("batch_date") == newest), legs)
+    assert total(after) == total(before) + total(as_dicts(batch, "origin")) > total(before)
     assert not any(math.isnan(x) for v in after.values() for m in v.values() for x in m.values())
+
+
+def one_ticket(i, day):
+    # Made up for the test.
+    return (i, 7, ("Someone", "F", 30, 100.0), "Personal", date(2007, 1, day))
+
+
+def small_tables(spark, days):
+    schema = "ticket_id long, flight_num int, passenger struct<name string, gender string, age smallint, revenue float>, payer string, batch_date date"
+    stats = spark.createDataFrame([("AAA", {"F": 5}, {}, {}, {})],
+                                  "origin string, gender_counts map<string,bigint>, revenue_counts map<string,bigint>, "
+                                  "age_counts map<string,bigint>, payer_counts map<string,bigint>")
+    return stats, spark.createDataFrame([one_ticket(i, d) for i, d in enumerate(days)], schema), spark.createDataFrame(
+        [(7, "AAA")], "flight_num int, origin string")
+
+
+def test_new_day_after_a_run_with_nothing_new(spark, tmp_path):
+    root = str(tmp_path / "store")
+    women = lambda store: {r.origin: r.gender_counts["F"] for r in store.table().collect()}
+    stats, tickets, legs = small_tables(spark, [1, 1, 2])
+    assert women(fold_batches(spark, root, stats, tickets, legs)) == {"AAA": 8}
+    assert women(fold_batches(spark, root, stats, tickets, legs)) == {"AAA": 8}
+    stats, tickets, legs = small_tables(spark, [1, 1, 2, 3, 3, 4])
+    store = fold_batches(spark, root, stats, tickets, legs)
+    assert women(store) == {"AAA": 11}
+    history = {str(r.as_of): r.gender_counts["F"] for r in statistics_history(store).collect()}
+    assert history == {"2007-01-01": 7, "2007-01-02": 8, "2007-01-03": 10, "2007-01-04": 11}
+
+
+def test_stream_keeps_a_day_that_arrives_in_two_files(spark, tmp_path):
+    stats, tickets, legs = small_tables(spark, [1, 1, 1])
+    args = (spark, str(tmp_path / "in"), tickets.schema, stats, legs, str(tmp_path / "store"), str(tmp_path / "checkpoint"))
+    tickets.where("ticket_id = 0").coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    assert stream_airport_statistics(*args).first().gender_counts == {"F": 6}
+    tickets.where("ticket_id > 0").coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    assert stream_airport_statistics(*args).first().gender_counts == {"F": 8}
+
+
+def test_publishing_reports_storage_errors(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path / "log"))
+    assert log.publish("a", {"data": None}) and not log.publish("a", {"data": "other"})
+    assert log.committed() == {"a": {"data": None}}
+    (tmp_path / "file").write_text("not a folder")
+    with pytest.raises(Exception):
+        CommitLog(spark, str(tmp_path / "file")).publish("a", {})
