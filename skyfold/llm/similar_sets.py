@@ -122,13 +122,12 @@ def _index_documents(n: int, percent: int):
     return run
 
 
-def _text_sets(n: int):
+def _text_classes(n: int):
     def run(batches):
         for batch in batches:
-            grams = [text_set(text, n) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([set_digest(g) for g in grams], pa.int64()), pa.array([g.tobytes() for g in grams], pa.binary())],
-                names=["class", "grams"])
+            texts = batch.column("text")
+            classes = [set_digest(text_set(text, n)) for text in texts.to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(classes, pa.int64()), texts], names=["class", "text"])
 
     return run
 
@@ -139,14 +138,20 @@ def linked(size_a, size_b, differences, percent: int):
     return 100 * common >= percent * (size_a + size_b - common)
 
 
-def _differences(percent: int):
+def _differences(n: int, percent: int):
+    """Compare each text with its leader's. Texts travel instead of sets: they take half the space."""
+
     def run(batches):
+        lead, grams = None, np.empty(0, np.uint64)
         for batch in batches:
             near, diffs, sizes = [], [], []
-            for a, b in zip(batch.column("lead_grams").to_pylist(), batch.column("grams").to_pylist()):
-                lead, own = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-                diff = np.setxor1d(lead, own, assume_unique=True)
-                near.append(bool(linked(len(lead), len(own), len(diff), percent)))
+            rows = zip(batch.column("lead").to_pylist(), batch.column("lead_text").to_pylist(), batch.column("text").to_pylist())
+            for which, lead_text, text in rows:
+                if which != lead:
+                    lead, grams = which, text_set(lead_text, n)
+                own = text_set(text, n)
+                diff = np.setxor1d(grams, own, assume_unique=True)
+                near.append(bool(linked(len(grams), len(own), len(diff), percent)))
                 diffs.append(diff.tobytes())
                 sizes.append(len(own))
             yield pa.RecordBatch.from_arrays(
@@ -214,10 +219,10 @@ def similar_sets(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     involved = save(pairs.select(F.explode(F.array("lead", "class")).alias("class")).distinct().join(first, "class")
                     .select("doc_id").distinct(), "similar_sets_involved")
     texts = docs.select("doc_id", "text").join(broadcast_if_small(involved), "doc_id")
-    sets = save(texts.mapInArrow(_text_sets(n), "class long, grams binary").dropDuplicates(["class"]), "similar_sets_grams")
+    texts = save(texts.mapInArrow(_text_classes(n), "class long, text string"), "similar_sets_texts")
     compared = save(
-        pairs.join(sets, "class").join(sets.select(F.col("class").alias("lead"), F.col("grams").alias("lead_grams")), "lead")
-        .mapInArrow(_differences(percent), "lead long, class long, size long, near boolean, diff binary"),
+        pairs.join(texts, "class").join(texts.select(F.col("class").alias("lead"), F.col("text").alias("lead_text")), "lead")
+        .mapInArrow(_differences(n, percent), "lead long, class long, size long, near boolean, diff binary"),
         "similar_sets_compared")
 
     open_leads = compared.groupBy("lead").agg(F.count("*").alias("members"), F.bool_and("near").alias("done")).where(
