@@ -5,9 +5,12 @@ the join skips work in two ways.
 
 *Skipping index entries by position.* The hash-ordered n-grams of a set are cut
 at fixed positions of the hash space into more blocks than the number of n-grams
-in which two linked sets may differ. Two linked sets therefore agree on at least
-one whole block. The index lists sets by the digest of a block; all entries of
-lists whose block differs anywhere are skipped without being read.
+in which two linked sets may differ. Two linked sets therefore agree on several
+whole blocks. The index lists sets by the digest of a block; all entries of
+lists whose block differs anywhere are skipped without being read. If two linked
+sets must agree on k blocks, each set also leaves its k - 1 longest lists: one
+list that both stay in is certain to remain. So a passage that many otherwise
+different documents share brings them into no common list.
 
 *Deriving answers from a similar set.* The set that occurs in most shared lists
 leads each list. Members are compared with their leader only. The answers of two
@@ -34,6 +37,8 @@ from skyfold.llm.components import connected_components
 from skyfold.sources.tables import read_table
 
 FAMILY_BLOCK = 4000
+MIN_BLOCKS = 32
+BATCH_ENTRIES = 200_000
 
 
 def text_set(text: str | None, n: int) -> np.ndarray:
@@ -48,9 +53,9 @@ class BlockPlan:
     """How sets are cut into blocks for links of ``percent`` % Jaccard similarity or more.
 
     Sizes fall into classes. Sets of one class, and smaller sets that can link
-    with one of its sets, use the same number of blocks: the largest possible
-    number of differences plus two. So two linked sets agree on two blocks or
-    more, of which one has members unless both sets have two empty blocks.
+    with one of its sets, use the same number of blocks: about one and a half
+    times the largest possible number of differences, so that linked sets agree
+    on a good part of them.
     """
 
     def __init__(self, percent: int):
@@ -58,37 +63,45 @@ class BlockPlan:
         self.starts = [1]
         self.blocks: list[int] = []
 
+    def differences(self, size_a: int, size_b: int) -> int:
+        """The largest number of n-grams in only one of two linked sets."""
+        return (size_a + size_b) * (100 - self.percent) // (100 + self.percent)
+
     def _grow(self, size: int) -> None:
         while self.starts[-1] <= size:
             start = self.starts[-1]
             after = max(start + 1, start * 3 // 2)
-            differences = 2 * (after - 1) * (100 - self.percent) // (100 + self.percent)
-            self.blocks.append(differences + 2 if differences else 0)
+            most = self.differences(after - 1, after - 1)
+            self.blocks.append(max(MIN_BLOCKS, most * 3 // 2 + 2) if most else 0)
             self.starts.append(after)
 
-    def classes(self, size: int) -> Iterator[tuple[int, int]]:
-        """(class, number of blocks) for each class that a set of ``size`` is listed in."""
+    def classes(self, size: int) -> Iterator[tuple[int, int, int]]:
+        """(class, number of blocks, differences of a linked set at most) for each class that lists a set of ``size``."""
         largest = size * 100 // self.percent
         self._grow(largest)
         for k in range(bisect_right(self.starts, size) - 1, bisect_right(self.starts, largest)):
             if self.blocks[k]:
-                yield k, self.blocks[k]
+                yield k, self.blocks[k], self.differences(size, min(largest, self.starts[k + 1] - 1))
+
 
+def block_lists(grams: np.ndarray, plan: BlockPlan) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The index lists in which a set stands: (class, how many of the longest it may leave, digests of its blocks).
 
-def block_digests(grams: np.ndarray, plan: BlockPlan) -> np.ndarray:
-    """The index lists in which a set stands, as digests of its blocks."""
-    out = []
+    Every difference spoils one block at most. A set with fewer filled blocks
+    than differences could agree with others on empty blocks only, so it is
+    listed under those too; with ``MIN_BLOCKS`` blocks or more that is rare.
+    """
     mixed = mix64(grams + np.uint64(0x632BE59BD9B4E019))
-    for k, blocks in plan.classes(len(grams)):
+    for k, blocks, differences in plan.classes(len(grams)):
         part = ((grams >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
         full = part[first]
         digest = np.add.reduceat(mixed, first)
-        if blocks - len(full) >= 2:
+        spare = len(full) - differences - 1
+        if spare < 0:
             empty = np.setdiff1d(np.arange(blocks, dtype=np.uint64), full, assume_unique=True)
             full, digest = np.concatenate((full, empty)), np.concatenate((digest, np.zeros(len(empty), np.uint64)))
-        out.append(mix64(digest + mix64(full * np.uint64(1_000_003) + np.uint64(k + 1))))
-    return np.concatenate(out) if out else np.empty(0, np.uint64)
+        yield k, max(0, spare), mix64(digest + mix64(full * np.uint64(1_000_003) + np.uint64(k + 1)))
 
 
 def set_digest(grams: np.ndarray) -> int:
@@ -96,28 +109,47 @@ def set_digest(grams: np.ndarray) -> int:
     return int(mix64(np.array([grams.sum(dtype=np.uint64) + np.uint64(len(grams))])).view(np.int64)[0])
 
 
-def _index_documents(n: int, percent: int):
+def _index_documents(n: int):
+    def run(batches):
+        for batch in batches:
+            sets = [text_set(text, n) for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").cast(pa.int64()), pa.array(map(len, sets), pa.int64()),
+                 pa.array([set_digest(grams) if len(grams) else None for grams in sets], pa.int64())],
+                names=["doc_id", "size", "class"])
+
+    return run
+
+
+def _list_sets(n: int, percent: int):
+    """Index entries of all sets, each set once per task."""
+
+    def entries(found):
+        counts = [len(blocks) for *_, blocks in found]
+        columns = [np.repeat(np.array(column, dtype), counts) for column, dtype in
+                   zip(list(zip(*found))[:3], (np.int64, np.int32, np.int32))]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c) for c in (*columns, np.concatenate([blocks for *_, blocks in found]).view(np.int64))],
+            names=["class", "sizes", "spare", "block"])
+
     def run(batches):
         plan, seen = BlockPlan(percent), set()
         for batch in batches:
-            sizes, classes, blocks = [], [], []
-            for text in batch.column("text").to_pylist():
-                grams = text_set(text, n)
+            found, count = [], 0
+            for text in batch.column("text"):
+                grams = text_set(text.as_py(), n)
                 digest = set_digest(grams)
-                sizes.append(len(grams))
-                classes.append(digest if len(grams) else None)
                 if len(grams) == 0 or digest in seen:
-                    blocks.append(np.empty(0, np.int64))
-                else:
-                    seen.add(digest)
-                    blocks.append(block_digests(grams, plan).view(np.int64))
-            offsets = np.concatenate(([0], np.cumsum([len(b) for b in blocks]))).astype(np.int32)
-            values = np.concatenate(blocks) if blocks else np.empty(0, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
-                names=["doc_id", "size", "class", "blocks"],
-            )
+                    continue
+                seen.add(digest)
+                for k, spare, blocks in block_lists(grams, plan):
+                    found.append((digest, k, spare, blocks))
+                    count += len(blocks)
+                if count > BATCH_ENTRIES:
+                    yield entries(found)
+                    found, count = [], 0
+            if found:
+                yield entries(found)
 
     return run
 
@@ -204,12 +236,16 @@ def similar_sets(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     but never name a component that has another id.
     """
     indexed = save(docs.select("doc_id", "text").mapInArrow(
-        _index_documents(n, percent), "doc_id long, size long, class long, blocks array<long>"), "similar_sets_index")
-    lists = indexed.select("class", F.explode("blocks").alias("block"))
+        _index_documents(n), "doc_id long, size long, class long"), "similar_sets_index")
+    lists = docs.select("text").mapInArrow(_list_sets(n, percent), "class long, sizes int, spare int, block long")
     by_block = Window.partitionBy("block")
+    longest = Window.partitionBy("class", "sizes").orderBy(F.desc("length"), "block")
     shared = save(
-        lists.withColumns({"low": F.min("class").over(by_block), "high": F.max("class").over(by_block)})
-        .where("low < high").select("block", "class").distinct(), "similar_sets_lists")
+        lists.withColumns({"low": F.min("class").over(by_block), "high": F.max("class").over(by_block),
+                           "length": F.count("*").over(by_block)})
+        .where("low < high").select("class", "sizes", "spare", "block", "length").distinct()
+        .withColumn("place", F.row_number().over(longest)).where("place > spare")
+        .select("block", "class"), "similar_sets_lists")
     weight = shared.groupBy("class").agg(F.count("*").alias("weight"))
     leads = shared.join(weight, "class").groupBy("block").agg(F.max(F.struct("weight", "class"))["class"].alias("lead"))
     pairs = save(shared.join(leads, "block").where("class != lead").select("lead", "class").distinct(),
