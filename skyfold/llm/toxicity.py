@@ -69,11 +69,11 @@ def _features(texts: Sequence[str | None], terms: dict[str, int]) -> np.ndarray:
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, turns: int = 500, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
     """Weights and constant of a logistic regression, by gradient steps scaled per feature."""
-    x = np.column_stack((x, np.ones(len(x))))
+    x = np.column_stack((x, np.ones(len(x), x.dtype)))
     weights, seen = np.zeros(x.shape[1]), np.full(x.shape[1], 1e-8)
     for _ in range(turns if len(x) else 0):
-        error = _sigmoid(x @ weights) - y
-        slope = x.T @ error / len(x) + penalty * np.append(weights[:-1], 0.0)
+        error = _sigmoid(x @ weights.astype(x.dtype)) - y
+        slope = x.T @ error.astype(x.dtype) / len(x) + penalty * np.append(weights[:-1], 0.0)
         seen += slope**2
         weights -= 0.3 * slope / np.sqrt(seen)
     return weights[:-1], float(weights[-1])
@@ -116,19 +116,19 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str] = CATEGORIES, train
     def features(batches):
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            columns = [pa.array(list(_features(texts, t)), pa.list_(pa.float64())) for t in terms]
+            columns = [pa.array([x.tobytes() for x in _features(texts, t).astype(np.float32)], pa.binary()) for t in terms]
             yield pa.RecordBatch.from_arrays([*columns, *[batch.column(c).cast(pa.float64()) for c in labels]], names=names)
 
     names = [*[f"x_{c}" for c in categories], *labels]
-    schema = ", ".join([f"x_{c} array<double>" for c in categories] + [f"{c} double" for c in labels])
-    table = rows.orderBy(F.xxhash64("text"), "text").select("text", *labels).mapInArrow(features, schema).toPandas()
-    fold, before, chain = np.arange(len(table)) % FOLDS, np.empty((len(table), 0)), []
+    schema = ", ".join([f"x_{c} binary" for c in categories] + [f"{c} double" for c in labels])
+    table = rows.orderBy(F.xxhash64("text"), "text").select("text", *labels).mapInArrow(features, schema).toArrow()
+    fold, before, chain = np.arange(len(table)) % FOLDS, np.empty((len(table), 0), np.float32), []
     for category, own in zip(categories, terms):
-        x = np.array(list(table[f"x_{category}"])).reshape(len(table), len(own))
+        x = np.frombuffer(b"".join(table[f"x_{category}"].to_pylist()), np.float32).reshape(len(table), len(own))
         x, y = np.column_stack((x, before)), table[f"is_{category}"].to_numpy()
         weights, constant = fit_logistic(x, y)
         chain.append(Link(own, weights[:len(own)], weights[len(own):], constant))
-        unseen = np.zeros(len(table))
+        unseen = np.zeros(len(table), np.float32)
         for k in range(FOLDS):
             w, c = fit_logistic(x[fold != k], y[fold != k])
             unseen[fold == k] = _sigmoid(x[fold == k] @ w + c)
