@@ -53,31 +53,35 @@ def write_pages(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00Z")
     rows.select(record.alias("value")).write.option("lineSep", "\n").text(path)
 
 
+def _header(value: Column, name: str) -> Column:
+    return F.regexp_extract(F.substring_index(value, GAP, 1), rf"(?i)(?:^|\r\n){name}: *([^\r\n]*)", 1)
+
+
 def _segments(spark: SparkSession, path: str) -> DataFrame:
-    """What follows each occurrence of the magic, up to the next; ``part`` and ``n`` give its place."""
-    return spark.read.option("lineSep", MAGIC).text(path).select(
+    """What follows each occurrence of the magic, up to the next: ``value``, its ``size`` and the ``length`` its record states.
+
+    ``file``, ``part`` and ``n`` give its place. The result is saved: another
+    reading may divide the files among tasks in another way.
+    """
+    magic = len(MAGIC)
+    rows = spark.read.option("lineSep", MAGIC).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"),
         F.monotonically_increasing_id().alias("n"), "value")
-
-
-def _header(value: Column, name: str) -> Column:
-    return F.regexp_extract(F.substring_index(value, GAP, 1), rf"(?i)(?:^|\r\n){name}: *([^\r\n]*)", 1)
+    head = F.octet_length(F.substring_index("value", GAP, 1))
+    stated = _header(F.col("value"), "Content-Length").try_cast("bigint")
+    return save(rows.withColumns({"size": (F.octet_length("value") + magic).cast("long"),
+                                  "length": head + 2 * len(GAP) + stated + magic}), "warc_segments")
 
 
 def _candidates(segments: DataFrame) -> DataFrame:
     """Each segment's offset in its file, where its record would end, and where the segment ends."""
-    magic = len(MAGIC)
-    head = F.octet_length(F.substring_index("value", GAP, 1))
-    stated = F.expr("try_cast(_length AS bigint)")
-    rows = segments.select("file", "part", "n", (F.octet_length("value") + magic).cast("long").alias("size"),
-                           _header(F.col("value"), "Content-Length").alias("_length"), head.alias("head"))
-    rows = save(rows.withColumn("length", F.col("head") + 2 * len(GAP) + stated + magic).drop("_length", "head"), "warc_segments")
+    rows = segments.drop("value")
     parts = rows.groupBy("file", "part").agg(F.sum("size").alias("total"))
     earlier = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("base", F.coalesce(F.sum("total").over(earlier), F.lit(0))).drop("total")
     within = Window.partitionBy("file", "part").orderBy("n")
     # A file starts with the magic, so its first segment is the nothing before it.
-    at = F.col("base") + F.coalesce(F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) - magic
+    at = F.col("base") + F.coalesce(F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) - len(MAGIC)
     return rows.join(parts, ["file", "part"]).withColumn("at", at).select(
         "file", "part", "n", "at", (F.col("at") + F.col("length")).alias("next"), (F.col("at") + F.col("size")).alias("end"))
 
