@@ -24,7 +24,7 @@ from skyfold.sources.tables import read_table
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_COPIES = 2
-GROUP_ROWS = 20_000
+GROUP_ROWS = 2_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
