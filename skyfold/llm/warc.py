@@ -69,8 +69,10 @@ def _segments(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("n"), "value")
     head = F.octet_length(F.substring_index("value", GAP, 1))
     stated = _header(F.col("value"), "Content-Length").try_cast("bigint")
-    return save(rows.withColumns({"size": (F.octet_length("value") + magic).cast("long"),
-                                  "length": head + 2 * len(GAP) + stated + magic}), "warc_segments")
+    place = new_run_dir(spark, "warc_segments")
+    rows.withColumns({"size": (F.octet_length("value") + magic).cast("long"), "length": head + 2 * len(GAP) + stated + magic}
+                     ).write.option("compression", "zstd").parquet(place)
+    return spark.read.parquet(place)
 
 
 def _candidates(segments: DataFrame) -> DataFrame:
@@ -115,7 +117,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     segments = _segments(spark, path)
     found = save(_candidates(segments), "warc_candidates")
     real = save(_reachable(found), "warc_real")
-    # Segments that are not a record of their own: false starts, and records that false starts divide.
+    # Segments that are not a record of their own: what precedes the first, false starts, and records that false starts divide.
     sizes = found.groupBy("file").agg(F.max("end").alias("file_end"))
     owners = Window.partitionBy("file").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     divided = real.where("next != end").join(sizes, "file").select("file", "at", "next", (F.col("next") <= F.col("file_end")).alias("whole"))
@@ -124,7 +126,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     last = F.last(F.when(F.col("real"), F.struct("at", "until", "whole")), ignorenulls=True).over(owners)
     odd = save(odd.withColumn("owner", last).select("file", "part", "n", "at", "owner"), "warc_odd")
     key = ["file", "part", "n"]
-    plain = segments.join(odd.select(*key), key, "left_anti").join(found.where("at < 0").select(*key), key, "left_anti").select("file", "value")
+    plain = segments.join(odd.select(*key), key, "left_anti").select("file", "value")
     pieces = segments.join(odd.where("owner.whole and at < owner.until"), key).groupBy("file", "owner.at").agg(
         F.array_sort(F.collect_list(F.struct("at", "value"))).alias("pieces"))
     mended = pieces.select("file", F.array_join("pieces.value", MAGIC).alias("value"))
