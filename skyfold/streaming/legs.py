@@ -78,7 +78,7 @@ def stream_ghost_repair(spark: SparkSession, landing_dir: str, schema, out_root:
         new = ghosts.with_departure_arrival(batch)
         starts = new.groupBy("flight_num").agg(F.min("departure_ts").alias("_t0"))
         ts = F.col("departure_ts")
-        touched = history.join(F.broadcast(starts), "flight_num", "inner")
+        touched = history.join(starts, "flight_num", "inner")
         cuts = (
             touched.where(ts.isNotNull() & (ts < F.col("_t0")) & ~F.coalesce(F.col("arr_time") == -1, F.lit(False)))
             .groupBy("flight_num").agg(F.max("departure_ts").alias("_cut"))
