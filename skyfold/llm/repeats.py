@@ -1,13 +1,12 @@
-"""Find passages that several documents share, with a sparse suffix array.
+"""Find passages that several documents share.
 
-Only suffixes that start at minimiser positions are kept: in every run of
-neighbouring word sequences the one with the smallest hash. The content alone
-selects them, so two copies of a passage keep the same suffixes. Suffixes are
-sorted by their leading words, neighbours in that order are compared, and each
-match is extended word by word to the left and right in the two texts.
+Every run of ``min_words`` words that stands in two documents is found, wherever
+and however often it stands in them. The word sequence of 32 with the smallest
+hash in a run, its minimiser, depends on the run's content alone, so equal runs
+have equal minimisers. Few minimisers stand in several documents; only runs with
+one of these are hashed as a whole and counted.
 
-The ends of a passage are those of its match with a neighbour. Where many similar
-copies share a passage, another partner may match a few words more.
+Runs count as equal if their 64-bit hashes are.
 """
 
 from __future__ import annotations
@@ -21,104 +20,89 @@ from skyfold.llm.common import broadcast_if_small, mix64, save, word_hashes
 from skyfold.sources.tables import read_table
 
 LEAD = 32
+TEXTS_AT_ONCE = 256
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _double(hashes: np.ndarray, width: int) -> np.ndarray:
     """Hashes of runs of twice ``width`` words from those of ``width`` words."""
     if len(hashes) <= width:
         return hashes[:0]
-    return mix64(hashes[:-width] * np.uint64(0x9E3779B97F4A7C15) + hashes[width:])
-
-
-def suffixes(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Minimiser suffixes of a text: positions, hash of the leading 32 words, hash of the 16 after them."""
-    runs = mix64(word_hashes(text))
-    for width in (1, 2, 4, 8):
-        runs = _double(runs, width)
-    lead = _double(runs, 16)
-    span = min_words - LEAD + 1
-    if len(lead) < span:
-        return np.empty(0, np.int64), lead[:0], lead[:0]
-    near = np.lib.stride_tricks.sliding_window_view(lead, span)
-    at = np.unique(near.argmin(axis=1) + np.arange(len(near)))
-    _, first = np.unique(lead[at], return_index=True)
-    at = at[first]
-    after = np.zeros(len(at), np.uint64)
-    more = at + LEAD < len(runs)
-    after[more] = runs[at[more] + LEAD]
-    return at, lead[at], after
-
-
-def _suffix_rows(min_words: int):
+    return mix64(hashes[:-width] * _FACTOR + hashes[width:])
+
+
+def run_hashes(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each run of ``min_words`` words (32 at least), by its first word: hash of its minimiser, hash of the run."""
+    leads = mix64(word_hashes(text))
+    for width in (1, 2, 4, 8, 16):
+        leads = _double(leads, width)
+    last = min_words - LEAD
+    count = len(leads) - last
+    if count <= 0:
+        return leads[:0], leads[:0]
+    whole = np.zeros(count, np.uint64)
+    for at in (*range(0, last, LEAD), last):
+        whole = mix64(whole * _FACTOR + leads[at:at + count])
+    return np.lib.stride_tricks.sliding_window_view(leads, last + 1).min(axis=1), whole
+
+
+def _minimiser_rows(min_words: int):
     def run(batches):
         for batch in batches:
-            found = [suffixes(text, min_words) for text in batch.column("text").to_pylist()]
-            ids = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
-            join = lambda i, kind: pa.array(np.concatenate([f[i] for f in found]).view(kind)) if found else pa.array([], pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(ids)), join(0, np.int64), join(1, np.int64), join(2, np.int64)],
-                names=["doc_id", "at", "lead", "after"])
+            found = [np.unique(run_hashes(text, min_words)[0]) for text in batch.column("text").to_pylist()]
+            ids = np.repeat(np.arange(len(found)), [len(f) for f in found])
+            leads = np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(ids)), pa.array(leads)], names=["doc_id", "lead"])
 
     return run
 
 
-def extend(a: np.ndarray, b: np.ndarray, anchors: list[tuple[int, int]], min_words: int) -> list[tuple[int, int, int]]:
-    """Longest equal stretches around ``anchors`` (position in a, in b): (start in a, start in b, words)."""
-    found = set()
-    for shift in sorted({q - p for p, q in anchors}):
-        low, high = max(0, -shift), min(len(a), len(b) - shift)
-        breaks = np.concatenate(([low - 1], np.flatnonzero(a[low:high] != b[low + shift:high + shift]) + low, [high]))
-        for p in {p for p, q in anchors if q - p == shift}:
-            k = int(np.searchsorted(breaks, p))
-            start, words = int(breaks[k - 1]) + 1, int(breaks[k] - breaks[k - 1]) - 1
-            if words >= min_words and start <= p:
-                found.add((start, start + shift, words))
-    return sorted(found)
-
-
-def _extend_rows(min_words: int):
+def _run_rows(min_words: int):
     def run(batches):
-        for batch in batches:
-            out = []
-            for row in batch.to_pylist():
-                a, b = word_hashes(row["text"]), word_hashes(row["other_text"])
-                anchors = [(x["at"], x["other_at"]) for x in row["anchors"] if x["at"] < len(a) and x["other_at"] < len(b)]
-                for p, q, n in extend(a, b, anchors, min_words):
-                    out.append((row["doc_id"], p, p + n, row["other"]))
-                    out.append((row["other"], q, q + n, row["doc_id"]))
-            columns = list(zip(*out)) if out else [[], [], [], []]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
-                                             names=["doc_id", "first_word", "end_word", "other"])
+        for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
+            places, runs = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+            for text, leads in zip(batch.column("text").to_pylist(), batch.column("leads")):
+                own, whole = run_hashes(text, min_words)
+                at = np.flatnonzero(np.isin(own.view(np.int64), leads.values.to_numpy()))
+                places.append(at)
+                runs.append(whole[at])
+            ids = np.repeat(np.arange(len(batch)), [len(p) for p in places[1:]])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(ids)), pa.array(np.concatenate(places).astype(np.int32)),
+                 pa.array(np.concatenate(runs).view(np.int64))], names=["doc_id", "at", "run"])
 
     return run
 
 
+def _in_several(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that stand in several documents, with the smallest and largest doc_id."""
+    return rows.groupBy(key).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Passages of ``min_words`` words or more that also stand in another document.
 
     ``docs`` needs doc_id and text; A-Z compares in lower case. Returns one row
     per passage: doc_id, first_word, end_word (exclusive, counted from 0),
-    n_words and other_doc_id, a document that shares part of it. Overlapping
-    matches of a document are joined. Null, empty and short texts, null ids and
-    passages repeated in one document only give no rows.
+    n_words and other_doc_id, a document that shares part of it. Overlapping and
+    touching matches of a document are joined. Null, empty and short texts, null
+    ids and passages repeated in one document only give no rows.
     """
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = texts.mapInArrow(_suffix_rows(min_words), "doc_id long, at long, lead long, after long")
-    order = Window.partitionBy("lead").orderBy("after", "doc_id")
-    before = rows.withColumns({"other": F.lag("doc_id").over(order), "other_at": F.lag("at").over(order)})
-    pairs = save(before.where("other is not null and other != doc_id").groupBy("doc_id", "other").agg(
-        F.collect_list(F.struct("at", "other_at")).alias("anchors")), "repeat_pairs")
-    involved = save(pairs.select(F.explode(F.array("doc_id", "other")).alias("doc_id")).distinct(), "repeat_involved")
-    texts = texts.join(broadcast_if_small(involved), "doc_id")
-    with_text = pairs.join(texts, "doc_id").join(
-        texts.select(F.col("doc_id").alias("other"), F.col("text").alias("other_text")), "other")
-    spans = with_text.mapInArrow(_extend_rows(min_words), "doc_id long, first_word long, end_word long, other long")
-    by_start = Window.partitionBy("doc_id").orderBy("first_word", "end_word", "other")
-    reach = F.max("end_word").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    joined = spans.withColumn("new", F.coalesce((F.col("first_word") > reach).cast("int"), F.lit(1))).withColumn(
-        "passage", F.sum("new").over(by_start))
+    minimisers = save(texts.mapInArrow(_minimiser_rows(min_words), "doc_id long, lead long"), "repeat_minimisers")
+    shared = save(_in_several(minimisers, "lead").select("lead"), "repeat_leads")
+    involved = save(minimisers.join(broadcast_if_small(shared), "lead").groupBy("doc_id").agg(
+        F.collect_list("lead").alias("leads")), "repeat_involved")
+    texts = texts.join(broadcast_if_small(involved.select("doc_id")), "doc_id").join(involved, "doc_id")
+    runs = save(texts.mapInArrow(_run_rows(min_words), "doc_id long, at int, run long"), "repeat_runs")
+    found = runs.join(save(_in_several(runs, "run"), "repeat_shared_runs"), "run").select(
+        "doc_id", "at", F.when(F.col("low") != F.col("doc_id"), F.col("low")).otherwise(F.col("high")).alias("other"))
+    by_place = Window.partitionBy("doc_id").orderBy("at")
+    joined = found.withColumn("new", F.coalesce((F.col("at") > F.lag("at").over(by_place) + min_words).cast("int"), F.lit(1))).withColumn(
+        "passage", F.sum("new").over(by_place))
     return joined.groupBy("doc_id", "passage").agg(
-        F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"), F.min("other").alias("other_doc_id")
+        F.min("at").cast("long").alias("first_word"), (F.max("at") + min_words).cast("long").alias("end_word"),
+        F.min("other").alias("other_doc_id")
     ).select("doc_id", "first_word", "end_word", (F.col("end_word") - F.col("first_word")).alias("n_words"), "other_doc_id")
 
 

@@ -80,9 +80,7 @@ def test_repeated_passages_against_all_windows(docs, texts):
                if len(where[tuple(w[i:i + 50])]) > 1 for k in range(i, i + 50)}
     got = repeats.repeated_passages(docs).collect()
     found = {(r.doc_id, k) for r in got for k in range(r.first_word, r.end_word)}
-    assert found <= covered and all(r.other_doc_id != r.doc_id for r in got)
-    # Among many similar copies a neighbour may match a little less than the best partner.
-    assert len(found) >= 0.95 * len(covered) > 0
+    assert found == covered and covered and all(r.other_doc_id != r.doc_id for r in got)
 
 
 def test_passages_between_different_documents_are_exact(spark):
@@ -98,6 +96,19 @@ def test_passages_between_different_documents_are_exact(spark):
     assert {(r.doc_id, r.first_word, r.end_word) for r in got} == expected
 
 
+def test_all_copies_of_a_passage_in_a_document_are_found(spark):
+    rng = random.Random(3)
+    fresh = lambda k: [f"w{rng.randrange(9000)}" for _ in range(k)]
+    passage, alone, words, expected = fresh(55), fresh(60), [], {(2, 20, 75)}
+    for _ in range(13):
+        words += fresh(7)
+        expected.add((1, len(words), len(words) + 55))
+        words += passage
+    rows = [(1, " ".join(words)), (2, " ".join(fresh(20) + passage + fresh(9))), (3, " ".join(alone + fresh(5) + alone))]
+    got = repeats.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_word, r.end_word) for r in got} == expected
+
+
 def test_leaks_with_replaced_words(spark):
     rng = random.Random(2)
     fresh = lambda k: [f"w{rng.randrange(5000)}" for _ in range(k)]
