@@ -18,7 +18,7 @@ from skyfold.sources.tables import read_table
 
 # 1: the seed looks at this word. 0: any word may stand here.
 MASKS = ("11010011", "10111001")
-CONTEXT = 8
+CONTEXT = 16
 MIN_EQUAL_PERCENT = 80
 MIN_EQUAL_WORDS = 10
 BROADCAST_SEEDS = 500_000
@@ -39,13 +39,36 @@ def _seeds(df: DataFrame, place: str) -> DataFrame:
     return at.withColumn("seed", F.explode(F.array(*seeds)))
 
 
+def _most_equal(same: Column, start: Column) -> Column:
+    """Of the stretches around the seed at ``start`` that are equal enough, the one with most equal words, as (equal, long).
+
+    ``same`` tells for each word whether it is equal. Null if no stretch is equal enough.
+    """
+    places = F.sequence(F.lit(0), F.size(same))
+    counts = F.transform(places, lambda k: F.size(F.filter(F.slice(same, 1, k), lambda x: x)))
+
+    def search(upto: Column) -> Column:
+        def stretch(first: Column, end: Column) -> Column:
+            equal, long = F.get(upto, end) - F.get(upto, first), end - first
+            return F.when(100 * equal >= MIN_EQUAL_PERCENT * long, F.struct(equal.alias("equal"), (-long).alias("less")))
+
+        ends = F.sequence(start + len(MASKS[0]), F.size(upto) - 1)
+        return F.array_max(F.transform(F.sequence(F.lit(0), start), lambda first: F.array_max(
+            F.transform(ends, lambda end: stretch(first, end)))))
+
+    # An array of one element computes the counts once for all stretches.
+    best = F.get(F.transform(F.array(counts), search), F.lit(0))
+    return F.when(best.isNotNull(), F.struct(best["equal"].alias("equal"), (-best["less"]).alias("long")))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain benchmark passages: key, item_id, equal_words, compared_words, hits.
 
-    ``docs`` has key and text, ``benchmark`` item_id and text. A hit holds if at
-    least 80 % of the words around it, and ten of them or all that the item has,
-    are equal. The row names the item with most equal words; ties go to the
-    larger item_id. Items and documents shorter than a mask never match, nor do
+    ``docs`` has key and text, ``benchmark`` item_id and text. A hit holds if some
+    stretch around it, of up to 40 words, has at least 80 % equal words, and ten of
+    them or all that the item has. So an excerpt of ten words is found wherever it
+    stands in the item and the document. The row names the item with most equal
+    words in such a stretch; ties go to the larger item_id. Items and documents shorter than a mask never match, nor do
     null texts. Documents without a leak have no row; rows that repeat a key
     share one.
     """
@@ -59,14 +82,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # The stretch of the item around the seed, as far as the document reaches.
     low = F.greatest(F.lit(0), F.col("item_at") - CONTEXT, F.col("item_at") - F.col("at"))
     high = F.least(F.size("item"), F.col("item_at") + length + CONTEXT, F.size("tokens") - F.col("at") + F.col("item_at"))
-    equal = F.size(F.filter(F.zip_with(
+    same = F.zip_with(
         F.slice("item", low + 1, high - low), F.slice("tokens", low + F.col("at") - F.col("item_at") + 1, high - low),
-        lambda a, b: a == b), lambda same: same))
-    hits = hits.select("key", "item_id", F.size("item").alias("item_words"), (high - low).alias("long"), equal.alias("equal"))
-    leaks = (100 * F.col("equal") >= MIN_EQUAL_PERCENT * F.col("long")) & (
-        F.col("equal") >= F.least(F.lit(MIN_EQUAL_WORDS), F.col("item_words")))
+        lambda a, b: a == b)
+    hits = hits.select("key", "item_id", F.least(F.lit(MIN_EQUAL_WORDS), F.size("item")).alias("needed"),
+                       (F.col("item_at") - low).alias("start"), same.alias("same"))
+    equal, long = F.size(F.filter("same", lambda x: x)), F.size("same")
+    # Most hits have too few equal words or are equal enough as a whole; only the others need the search.
+    found = F.when(equal < F.col("needed"), None).when(
+        100 * equal >= MIN_EQUAL_PERCENT * long, F.struct(equal.alias("equal"), long.alias("long"))
+    ).otherwise(_most_equal(F.col("same"), F.col("start")))
+    hits = hits.select("key", "item_id", "needed", found.alias("found"))
+    leaks = F.coalesce(F.col("found.equal") >= F.col("needed"), F.lit(False))
     # The test stands in the aggregates: as a filter it would move into the join and slow that for all seeds.
-    best = F.max(F.when(leaks, F.struct("equal", "item_id", "long")))
+    best = F.max(F.when(leaks, F.struct("found.equal", "item_id", "found.long")))
     return hits.groupBy("key").agg(best.alias("best"), F.count_if(leaks).alias("hits")).where("best is not null").select(
         "key", "best.item_id", F.col("best.equal").alias("equal_words"), F.col("best.long").alias("compared_words"), "hits")
 

@@ -122,6 +122,17 @@ def test_leaks_with_replaced_words(spark):
     assert decontaminate.find_leaks(docs.limit(0), bench).count() == decontaminate.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_leaked_excerpts_from_the_middle_of_an_item(spark):
+    rng = random.Random(4)
+    fresh = lambda k: [f"w{rng.randrange(5000)}" for _ in range(k)]
+    item = fresh(59)
+    rows = [(100 * n + at, " ".join(fresh(40) + item[at:at + n] + fresh(40))) for n in (8, 9, 10, 11, 12, 13, 16, 19) for at in (0, 20, 59 - n)]
+    docs, bench = spark.createDataFrame(rows, "key long, text string"), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    got = {r.key: (r.equal_words, r.compared_words) for r in decontaminate.find_leaks(docs, bench).collect()}
+    assert set(got) == {key for key, _ in rows if key >= 1000}
+    assert all(equal >= key // 100 and 100 * equal >= 80 * long for key, (equal, long) in got.items() if key < 1700)
+
+
 def plain_counts(text):
     words = WORDS.findall(text or "")
     lines = [line for line in (text or "").split("\n") if WORDS.search(line)]
