@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from skyfold.llm.common import save
+from skyfold.llm.common import row_key, save
 from skyfold.sources.tables import read_table
 
 CATEGORIES = ("poor", "toxic")
@@ -100,17 +100,18 @@ def _telling_terms(rows: DataFrame, label: str) -> dict[str, int]:
 def fit_chain(labelled: DataFrame, categories: Sequence[str] = CATEGORIES, training_rows: int = TRAINING_ROWS) -> list[Link]:
     """Fit one model per category, in order.
 
-    ``labelled`` has text and a 0/1 column ``is_<category>`` for each category;
-    rows with a null among them are left out. Of more than ``training_rows`` rows
-    about that many are used, chosen by a hash of the text; only the features of
-    these come to the driver.
+    ``labelled`` has doc_id, text and a 0/1 column ``is_<category>`` for each
+    category; rows with a null text or category are left out. Of more than
+    ``training_rows`` rows about that many are used, chosen by a hash of doc_id and
+    text, so that copies of a text are chosen one by one; only the features of these
+    come to the driver.
     """
     labels = [f"is_{c}" for c in categories]
-    rows = labelled.dropna(subset=["text", *labels]).select("text", *labels)
+    rows = labelled.dropna(subset=["text", *labels]).select("doc_id", "text", *labels)
     total = rows.count()
     if total > training_rows:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * training_rows / total))
-    rows = save(rows.withColumn("terms", _terms(F.col("text"))), "toxicity_training")
+        rows = rows.where(F.pmod(row_key(rows), F.lit(1_000_000)) < int(1_000_000 * training_rows / total))
+    rows = save(rows.drop("doc_id").withColumn("terms", _terms(F.col("text"))), "toxicity_training")
     terms = [_telling_terms(rows, label) for label in labels]
 
     def features(batches):
@@ -164,9 +165,9 @@ def score_toxicity(docs: DataFrame, chain: Sequence[Link], categories: Sequence[
 
 
 def label_table(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labelled documents with is_poor and is_toxic."""
+    """The labelled documents: doc_id, text, is_poor and is_toxic."""
     return docs.select("doc_id", "text").join(labels.select("doc_id", "quality", "toxic"), "doc_id").select(
-        "text", (1 - F.col("quality")).alias("is_poor"), F.col("toxic").alias("is_toxic"))
+        "doc_id", "text", (1 - F.col("quality")).alias("is_poor"), F.col("toxic").alias("is_toxic"))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyfold.llm import decontaminate, language, mixing, quality, repeats, sharding, similar_sets, toxicity
+from skyfold.llm.common import save
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -228,3 +229,12 @@ def test_toxic_words_are_learned(spark):
     right = sum((r.toxic >= 0.5) == (r.doc_id < 9000 and r.doc_id % 4 == 0) for r in scored)
     assert right >= 0.97 * len(scored), right
     assert all(r.toxic < 0.5 for r in scored if r.doc_id >= 9000)
+
+
+def test_training_rows_are_bounded_with_many_copies(spark, monkeypatch):
+    rows = [(i, f"text number {i % 10} with many copies", int(i % 3 == 0), int(i % 7 == 0)) for i in range(4000)]
+    saved = []
+    monkeypatch.setattr(toxicity, "save", lambda df, job: saved.append(save(df, job)) or saved[-1])
+    toxicity.fit_chain(spark.createDataFrame(rows, "doc_id long, text string, is_poor int, is_toxic int"), training_rows=400)
+    assert 300 < saved[0].count() < 500
+    assert saved[0].select("text").distinct().count() == 10
