@@ -123,12 +123,19 @@ def mix_sources(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: flo
 
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as :func:`mix_sources` says."""
+    """The mix itself: the rows of ``docs``, each as often as :func:`mix_sources` says.
+
+    Rows equal in doc_id and text are one document: one of them stands for all, as often
+    as they are taken together.
+    """
     keyed = docs.withColumn("_key", row_key(docs))
     mix = mix_sources(keyed.select(F.col("_key").alias("key"), "source", F.size(words(F.col("text"))).alias("size")), **options)
-    copies = save(mix.groupBy("key").agg(F.max("copies").alias("_copies")).where("_copies > 0"), "mix_copies")
-    return keyed.join(broadcast_if_small(copies), keyed["_key"] == copies["key"]).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    copies = save(mix.groupBy(F.col("key").alias("_key")).agg(
+        F.sum("copies").alias("_copies"), F.count("*").alias("_rows")).where("_copies > 0"), "mix_copies")
+    taken = keyed.join(broadcast_if_small(copies), "_key")
+    if not copies.where("_rows > 1").isEmpty():
+        taken = taken.where("_rows = 1").unionByName(taken.where("_rows > 1").dropDuplicates(["_key"]))
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,10 +68,15 @@ def _features(texts: Sequence[str | None], terms: dict[str, int]) -> np.ndarray:
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, turns: int = 500, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Weights and constant of a logistic regression, by gradient steps scaled per feature."""
+    """Weights and constant of a logistic regression, by gradient steps scaled per feature.
+
+    Without rows the answer is always no.
+    """
+    if not len(x):
+        return np.zeros(x.shape[1]), -30.0
     x = np.column_stack((x, np.ones(len(x), x.dtype)))
     weights, seen = np.zeros(x.shape[1]), np.full(x.shape[1], 1e-8)
-    for _ in range(turns if len(x) else 0):
+    for _ in range(turns):
         error = _sigmoid(x @ weights.astype(x.dtype)) - y
         slope = x.T @ error.astype(x.dtype) / len(x) + penalty * np.append(weights[:-1], 0.0)
         seen += slope**2
@@ -104,7 +109,8 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str] = CATEGORIES, train
     category; rows with a null text or category are left out. Of more than
     ``training_rows`` rows about that many are used, chosen by a hash of doc_id and
     text, so that copies of a text are chosen one by one; only the features of these
-    come to the driver.
+    come to the driver. Copies of a text share a fold, so no model has seen a text
+    whose probabilities it gives to the next. Without rows the chain finds nothing toxic.
     """
     labels = [f"is_{c}" for c in categories]
     rows = labelled.dropna(subset=["text", *labels]).select("doc_id", "text", *labels)
@@ -118,12 +124,13 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str] = CATEGORIES, train
         for batch in batches:
             texts = batch.column("text").to_pylist()
             columns = [pa.array([x.tobytes() for x in _features(texts, t).astype(np.float32)], pa.binary()) for t in terms]
-            yield pa.RecordBatch.from_arrays([*columns, *[batch.column(c).cast(pa.float64()) for c in labels]], names=names)
+            yield pa.RecordBatch.from_arrays([*columns, batch.column("fold"), *[batch.column(c).cast(pa.float64()) for c in labels]], names=names)
 
-    names = [*[f"x_{c}" for c in categories], *labels]
-    schema = ", ".join([f"x_{c} binary" for c in categories] + [f"{c} double" for c in labels])
-    table = rows.orderBy(F.xxhash64("text"), "text").select("text", *labels).mapInArrow(features, schema).toArrow()
-    fold, before, chain = np.arange(len(table)) % FOLDS, np.empty((len(table), 0), np.float32), []
+    names = [*[f"x_{c}" for c in categories], "fold", *labels]
+    schema = ", ".join([f"x_{c} binary" for c in categories] + ["fold long"] + [f"{c} double" for c in labels])
+    fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("fold")
+    table = rows.orderBy(F.xxhash64("text"), "text").select("text", fold, *labels).mapInArrow(features, schema).toArrow()
+    fold, before, chain = table["fold"].to_numpy(), np.empty((len(table), 0), np.float32), []
     for category, own in zip(categories, terms):
         x = np.frombuffer(b"".join(table[f"x_{category}"].to_pylist()), np.float32).reshape(len(table), len(own))
         x, y = np.column_stack((x, before)), table[f"is_{category}"].to_numpy()
@@ -164,10 +171,20 @@ def score_toxicity(docs: DataFrame, chain: Sequence[Link], categories: Sequence[
     return docs.mapInArrow(_score(shared), schema).withColumnsRenamed({f"p{i}": c for i, c in enumerate(categories)})
 
 
-def label_table(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labelled documents: doc_id, text, is_poor and is_toxic."""
-    return docs.select("doc_id", "text").join(labels.select("doc_id", "quality", "toxic"), "doc_id").select(
-        "doc_id", "text", (1 - F.col("quality")).alias("is_poor"), F.col("toxic").alias("is_toxic"))
+def label_table(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+    """Labelled documents to train on: doc_id, text, is_poor and is_toxic.
+
+    Of more than ``rows`` about that many are chosen, by a hash of doc_id and text. The
+    choice joins ids and hashes only; texts are fetched for the chosen rows alone.
+    Repeated labels count once.
+    """
+    texts = docs.where("text is not null").select("doc_id", "text", row_key(docs).alias("_key"))
+    labels = labels.select("doc_id", (1 - F.col("quality")).alias("is_poor"), F.col("toxic").alias("is_toxic")).dropna().distinct()
+    light = save(texts.select("doc_id", "_key").join(labels, "doc_id"), "toxicity_labelled")
+    if (total := light.count()) > rows:
+        light = light.where(F.pmod("_key", F.lit(1_000_000)) < int(1_000_000 * rows / total))
+    # About ``rows`` ids, or fewer where copies of a row share one: small enough to send to all tasks.
+    return texts.join(F.broadcast(light.distinct()), ["doc_id", "_key"]).drop("_key")
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -238,3 +239,79 @@ def test_training_rows_are_bounded_with_many_copies(spark, monkeypatch):
     toxicity.fit_chain(spark.createDataFrame(rows, "doc_id long, text string, is_poor int, is_toxic int"), training_rows=400)
     assert 300 < saved[0].count() < 500
     assert saved[0].select("text").distinct().count() == 10
+
+
+def test_copies_of_a_text_share_a_fold(spark, monkeypatch):
+    seen = []
+    fit = toxicity.fit_logistic
+    monkeypatch.setattr(toxicity, "fit_logistic", lambda x, y: seen.append({row.tobytes() for row in x}) or fit(x, y))
+    words = [f"{a}{b}" for a in "abcdefgh" for b in "klmnop"]
+    texts = [" ".join(words[i:i + 8]) for i in range(40)]
+    rows = [(i, texts[i % 40], i % 2, int(i % 40 < 20)) for i in range(400)]
+    toxicity.fit_chain(spark.createDataFrame(rows, "doc_id long, text string, is_poor int, is_toxic int"), ["toxic"])
+    everything, *folds = seen
+    # Each text is left out of exactly one of the three fits with all of its copies.
+    assert sorted(sum(text in fold for fold in folds) for text in everything) == [2] * len(everything)
+
+
+def test_labels_of_a_bounded_sample(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", "x") for i in range(900)] + [(3, "text 3", "x"), (None, "a", "x"), (901, None, "x")],
+                                 "doc_id long, text string, is_toxic string")
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(905)] + [(4, 0, 0), (5, None, 1)], "doc_id long, quality int, toxic int")
+    whole = toxicity.label_table(docs, labels).collect()
+    assert len(whole) == 901 and all(r.text == f"text {r.doc_id}" and r.is_poor == 1 - r.doc_id % 2 for r in whole)
+    assert 50 < toxicity.label_table(docs, labels, 100).count() < 170
+
+
+def test_nothing_is_toxic_without_labels(spark):
+    chain = toxicity.fit_chain(spark.createDataFrame([], "doc_id long, text string, is_poor int, is_toxic int"))
+    scored = toxicity.score_toxicity(spark.createDataFrame([(1, "any text")], "doc_id long, text string"), chain).first()
+    assert scored.toxic < 0.01
+
+
+def plain_scores(model, text):
+    """The scores of a text, word by word."""
+    found = language.letter_runs(text.lower())
+    total = sum(model.word_scores[model.words[w]] if w in model.words else model.unseen(w) for w in found)
+    return model.languages[int(np.argmax(total))], float(np.max(np.exp(total - total.max()) / np.exp(total - total.max()).sum()))
+
+
+def test_language_memory_and_plain_scoring(spark, monkeypatch):
+    rng = random.Random(11)
+    make = lambda letters, k: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(k))
+    rows = [(i, make("abcd", 30), "aa") for i in range(90)] + [(i, make("cdwx", 30), "zz") for i in range(90, 180)]
+    rows += [(i, make("pqrs", 30), "rare") for i in range(180, 184)]
+    model = language.fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    new = [(i, make(letters, 400)) for i, letters in enumerate(["abcd", "cdwx", "abcdwx", "pqrs"] * 5)] + [(98, "½ ²"), (99, None)]
+    docs = spark.createDataFrame(new, "doc_id long, text string")
+    whole = {r.doc_id: (r.lang_pred, r.score) for r in language.identify_languages(docs, model).collect()}
+    monkeypatch.setattr(language, "REMEMBERED", 20)
+    small = {r.doc_id: (r.lang_pred, r.score) for r in language.identify_languages(docs, model).collect()}
+    assert whole[98] == whole[99] == ("und", 0.0) and whole[3][0] == "rare"
+    for i, text in new[:-2]:
+        want = plain_scores(model, text)
+        for found in (whole[i], small[i]):
+            assert found[0] == want[0] and abs(found[1] - want[1]) < 1e-6
+
+
+def test_rare_language_keeps_its_words(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_WORDS", 40)
+    monkeypatch.setattr(language, "MAX_GRAMS", 40)
+    monkeypatch.setattr(language, "LEAST_ENTRIES", 5)
+    rows = [(i, " ".join(f"{a}{b}o" for a in "bcdfg" for b in "aeiu"), "common") for i in range(50)] + [(60, "yksi yksi kaksi kaksi", "rare")]
+    model = language.fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == ["common", "rare"] and {"yksi", "kaksi"} <= model.words.keys()
+
+
+def test_no_language_without_labels(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, None)], "doc_id long, text string, lang string")
+    found = language.identify_languages(docs.select("doc_id", "text"), language.fit_language_model(docs)).collect()
+    assert {(r.lang_pred, r.score) for r in found} == {("und", 0.0)}
+
+
+def test_repeated_rows_reach_the_mix_target(spark):
+    rows = [(i, f"some words of text {i}", "one source", "kept") for i in range(600)]
+    docs = spark.createDataFrame(rows + rows, "doc_id long, text string, source string, key string")
+    mixed = mixing.mix_documents(docs, share=0.5)
+    assert mixed.columns == docs.columns and {r.key for r in mixed.collect()} == {"kept"}
+    assert 595 <= mixed.count() <= 605
