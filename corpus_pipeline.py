@@ -28,7 +28,7 @@ SHARDS = 8
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the classifier chain finds toxic."""
     chain = fit_chain(label_table(docs, read_table(spark, folder, "labels")))
-    return score_toxicity(docs, chain).where(F.col("toxic") < THRESHOLD).select(*docs.columns)
+    return score_toxicity(docs, chain, ("_poor", "_toxic")).where(F.col("_toxic") < THRESHOLD).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -52,11 +52,15 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Deal all documents into shards with the mixture of the whole."""
+    """Deal all documents into shards with the mixture of the whole.
+
+    The new columns are shard and slot, or new_shard and new_slot where documents have such columns.
+    """
+    shard, slot = ("new_shard", "new_slot") if {"shard", "slot"} & set(docs.columns) else ("shard", "slot")
     keyed = docs.withColumn("_key", row_key(docs))
     places = interleave_shards(keyed.select(F.col("_key").alias("key"), "source"), SHARDS).select(
-        F.col("key").alias("_key"), "shard", "slot")
-    return keyed.dropDuplicates(["_key"]).join(places, "_key").select(*docs.columns, "shard", "slot")
+        F.col("key").alias("_key"), F.col("shard").alias("_shard"), F.col("slot").alias("_slot"))
+    return keyed.dropDuplicates(["_key"]).join(places, "_key").select(*docs.columns, F.col("_shard").alias(shard), F.col("_slot").alias(slot))
 
 
 STAGES = [
