@@ -236,7 +236,15 @@ class Tokens:
             for part in numbers:
                 yield pa.array(["".join(vocabulary.decode(n or b"")) for n in part.to_pylist()], pa.string())
 
-        self._encode, self._decode = encode, decode
+        @F.arrow_udf("numbers binary, decoded string")
+        def round_trip(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            vocabulary = Vocabulary(shared.value)
+            for part in texts:
+                numbers = [vocabulary.encode(t or b"") for t in part.cast(pa.binary()).to_pylist()]
+                decoded = ["".join(vocabulary.decode(n)) for n in numbers]
+                yield pa.StructArray.from_arrays([pa.array(numbers, pa.binary()), pa.array(decoded, pa.string())], ["numbers", "decoded"])
+
+        self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def encode(self, text: Column) -> Column:
         """The tokens of a text as packed little-endian 32-bit numbers; a null text has none."""
@@ -246,6 +254,13 @@ class Tokens:
         """The text of packed token numbers; null gives an empty text."""
         return self._decode(numbers)
 
+    def round_trip(self, text: Column) -> Column:
+        """The tokens of a text and the text they decode to, as a struct of ``numbers`` and ``decoded``.
+
+        One Python worker does both, which takes half the memory of two calls.
+        """
+        return self._round_trip(text)
+
 
 def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number of tokens of every document, with digests of its tokens and of their decoded text.
@@ -255,7 +270,6 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | Non
     """
     tokens = Tokens(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER))
     docs = spread(read_table(spark, folder, "documents").select("doc_id", "text"))
-    found = docs.select("doc_id", tokens.encode(F.col("text")).alias("numbers"))
-    found = found.select("doc_id", "numbers", tokens.decode(F.col("numbers")).alias("decoded"))
+    found = docs.select("doc_id", tokens.round_trip(F.col("text")).alias("found")).select("doc_id", "found.*")
     return found.select("doc_id", (F.length("numbers") / 4).cast("long").alias("n_tokens"), F.sha2("numbers", 256).alias("ids_sha256"),
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

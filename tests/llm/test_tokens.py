@@ -60,6 +60,15 @@ def test_small_memory_changes_nothing(vocabulary, monkeypatch):
     assert [vocabulary.encode(t.encode()) for t in texts()] == want
 
 
+def test_columns(spark, library):
+    made = tokens.Tokens(spark, PATH)
+    rows = spark.createDataFrame([(t,) for t in [*texts()[:40], None]], "text string")
+    for row in rows.select("text", made.encode(F.col("text")).alias("n")).select("*", made.decode(F.col("n")).alias("back"), made.round_trip(F.col("text")).alias("both")).collect():
+        ids = library.encode(row.text or "", add_special_tokens=False).ids
+        assert np.frombuffer(row.n, "<u4").tolist() == ids and row.back == library.decode(ids, skip_special_tokens=False)
+        assert (row.both.numbers, row.both.decoded) == (row.n, row.back)
+
+
 def test_documents(spark, sf0001, library, tmp_path):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text")
     docs = docs.union(spark.createDataFrame([(None, "null id"), (-1, None), (-1, None)], docs.schema))
