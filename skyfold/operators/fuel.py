@@ -115,6 +115,67 @@ def min_cost_ranking(monthly: DataFrame) -> DataFrame:
     ).orderBy("rank")
 
 
+def known_prices(dates: DataFrame, prices: DataFrame) -> DataFrame:
+    """The fuel price known at the start of each day: (flight_date, price), null before the first publication.
+
+    Of all that was published by then, the price of the latest month counts, in its latest
+    publication. Days and publications are put on one time line, whose length the calendar
+    bounds, and the best publication so far is carried along it.
+    """
+    best = F.struct("year", "month", "published_at", "price")
+    events = dates.select("flight_date", F.col("flight_date").cast("timestamp_ntz").alias("at"), F.lit(None).alias("known")).unionAll(
+        prices.select(F.lit(None).cast("date"), F.col("published_at").cast("timestamp_ntz"), best))
+    # The default frame takes in all rows of equal time, so a publication at midnight counts for that day.
+    return events.withColumn("known", F.max("known").over(Window.orderBy("at"))).where("flight_date is not null").select(
+        "flight_date", F.col("known.price").alias("price"))
+
+
+def cost_at_known_prices(legs: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per origin and month, the fuel cost at the prices known on each day and at the final prices.
+
+    Distances are summed per origin and day first. ``unpriced_distance`` was flown before
+    any price was known; ``final_cost`` is null for months without a price.
+    """
+    per_day = legs.where("distance is not null").groupBy("origin", "flight_date").agg(F.sum("distance").alias("flown"))
+    known = F.broadcast(known_prices(per_day.select("flight_date").distinct(), prices).where("price is not null"))
+    per_month = per_day.join(known, "flight_date", "left").groupBy(
+        "origin", F.year("flight_date").alias("year"), F.month("flight_date").alias("month")).agg(
+        F.sum("flown").alias("total_distance"),
+        F.coalesce(F.sum(F.when(F.col("price").isNull(), F.col("flown"))), F.lit(0)).alias("unpriced_distance"),
+        F.coalesce(F.sum(F.col("flown") * F.col("price")), F.lit(0.0)).alias("known_cost"))
+    final = F.broadcast(latest_prices(prices).select("year", "month", F.col("price").alias("final_price")))
+    return per_month.join(final, ["year", "month"], "left").select(
+        "origin", "year", "month", "total_distance", "unpriced_distance", "known_cost",
+        (F.col("total_distance") * F.col("final_price")).alias("final_cost"))
+
+
+def route_margins(tickets: DataFrame, legs: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per route: its flown legs, ticket revenue, fuel cost and margin.
+
+    ``legs`` are deduplicated; cancelled ones did not fly. Tickets know only their flight
+    number, so their revenue is split evenly over its flown legs. A leg without distance
+    or price has no fuel cost and counts as unpriced. Everything is summed per route,
+    flight number and month before it is joined. Airport codes compare ignoring case.
+    """
+    months = legs.where("cancelled <> 'Cancel'").groupBy(
+        F.upper("origin").alias("origin"), F.upper("dest").alias("dest"), "flight_num",
+        F.year("flight_date").alias("year"), F.month("flight_date").alias("month")).agg(
+        F.count("*").alias("legs"), F.count("distance").alias("measured"), F.sum("distance").alias("distance"))
+    current = F.broadcast(latest_prices(prices).select("year", "month", "price"))
+    priced = months.join(current, ["year", "month"], "left").groupBy("flight_num", "origin", "dest").agg(
+        F.sum("legs").alias("legs"), F.sum(F.when(F.col("price").isNull(), F.col("legs")).otherwise(F.col("legs") - F.col("measured"))).alias("unpriced_legs"),
+        F.coalesce(F.sum(F.col("distance") * F.col("price")), F.lit(0.0)).alias("fuel_cost"))
+    revenue = F.col("passenger.revenue").cast("double")
+    paid = tickets.select("ticket_id", "flight_num", revenue.alias("revenue")).dropDuplicates(["ticket_id"]).where(
+        "revenue is not null and not isnan(revenue)").groupBy("flight_num").agg(F.sum("revenue").alias("paid"))
+    of_number = F.sum("legs").over(Window.partitionBy("flight_num"))
+    shares = priced.withColumn("share", F.col("legs") / of_number).join(paid, "flight_num", "left")
+    return shares.groupBy("origin", "dest").agg(
+        F.sum("legs").alias("legs"), F.sum("unpriced_legs").alias("unpriced_legs"),
+        F.coalesce(F.sum(F.col("paid") * F.col("share")), F.lit(0.0)).alias("revenue"), F.sum("fuel_cost").alias("fuel_cost"),
+    ).withColumn("margin", F.col("revenue") - F.col("fuel_cost"))
+
+
 def annual_cost(monthly: DataFrame) -> DataFrame:
     """Per (origin, year): summed cost and the number of priced months."""
     return monthly.groupBy("origin", "year").agg(

@@ -110,3 +110,15 @@ def write_fresh(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def publish_table(df: DataFrame, path: str, name: str) -> DataFrame:
+    """Write ``df`` to a new folder and let ``name`` in the session's catalog stand for it.
+
+    The name is a view that is replaced in one step: readers see the old table or the
+    new one, also in other sessions where the catalog is shared. Old folders stay.
+    """
+    spark = df.sparkSession
+    write_fresh(df, path)
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
+    return spark.table(name)

@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.operators import fuel, ghosts, legs as leg_ops, models, passengers, quality, reconcile, rotations
-from skyfold.plans.commits import write_fresh
+from skyfold.operators import delays, dependencies, fuel, ghosts, legs as leg_ops, models, network, passengers, periods, quality, reconcile, rotations
+from skyfold.plans.commits import publish_table, write_fresh
 from skyfold.plans.statistics_store import fold_batches, statistics_history, upsert_newest_batch
 from skyfold.session import new_run_dir
-from skyfold.sources.ontime import line_errors, parse_lines, staging_fields, scheduled_keys
+from skyfold.sources.ontime import line_errors, parse_lines, read_csv_files, staging_fields, scheduled_keys
 from skyfold.sources.tables import read_table, spread
 
 GHOST_WINDOW_SECONDS = 600
@@ -55,6 +55,15 @@ def parse_flight_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.table(RECORDS_VIEW)
 
 
+def load_ontime_files(spark: SparkSession, files_dir: str, name: str = "ontime_flights") -> DataFrame:
+    """Typed records from all on-time CSV files below a folder, published for SQL as table ``name``.
+
+    Loading again replaces what the name stands for, once the new table is complete.
+    """
+    records = parse_lines(read_csv_files(spark, files_dir), keep=())
+    return publish_table(records, new_run_dir(spark, name), name)
+
+
 def parse_flight_lines_signed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed records accepting negative integers (early arrivals, ghost marker -1)."""
     return parse_lines(_lines(spark, base_dir), signed=True)
@@ -195,11 +204,9 @@ def repair_ghosts_from_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- fuel --------------------------------------------------------------------
 
 def latest_fuel_prices(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current price per month after restatements, written and registered as ``current_fuel_prices``."""
+    """Current price per month after restatements, published for SQL as ``current_fuel_prices``."""
     current = fuel.latest_prices(_prices(spark, base_dir))
-    table = write_fresh(current, new_run_dir(spark, "fuel_prices_current"))
-    table.createOrReplaceTempView("current_fuel_prices")
-    return table
+    return publish_table(current, new_run_dir(spark, "fuel_prices_current"), "current_fuel_prices")
 
 
 def fuel_price_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -235,12 +242,63 @@ def unpriced_flight_months(spark: SparkSession, base_dir: str) -> DataFrame:
     return fuel.unpriced_months(_legs(spark, base_dir), _prices(spark, base_dir))
 
 
+def fuel_cost_at_known_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fuel.cost_at_known_prices(_legs(spark, base_dir), _prices(spark, base_dir))
+
+
 def cheapest_fuel_month_from_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """From raw on-time lines and fuel prices: each origin's cheapest fuel month."""
     records = parse_lines(_lines(spark, base_dir))
     return fuel.cheapest_month(fuel.fuel_cost(records, _prices(spark, base_dir)))
 
 
+# --- network and delays --------------------------------------------------------
+
+def airport_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.pagerank(_legs(spark, base_dir))
+
+
+def shared_flight_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flight numbers common to every two airports, from summaries that are stored per airport and month."""
+    summaries = write_fresh(network.flight_number_summaries(_legs(spark, base_dir)), new_run_dir(spark, "flight_number_summaries"))
+    return network.shared_flight_numbers(summaries)
+
+
+def earliest_arrivals_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.earliest_arrivals(_legs(spark, base_dir))
+
+
+def route_delay_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    return delays.route_delay_periods(read_table(spark, base_dir, "delay_archive"))
+
+
+def adjusted_carrier_delays(spark: SparkSession, base_dir: str) -> DataFrame:
+    return delays.adjusted_delays(quality.dedupe_legs(_legs(spark, base_dir)))
+
+
+def operating_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    return periods.operating_periods(periods.operating_days(quality.dedupe_legs(_legs(spark, base_dir))))
+
+
+def route_margins(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fuel.route_margins(_tickets(spark, base_dir), quality.dedupe_legs(_legs(spark, base_dir)), _prices(spark, base_dir))
+
+
+def column_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns of the flight records that determine others in at least 99 of 100 legs."""
+    legs = write_fresh(quality.dedupe_legs(_legs(spark, base_dir)).drop("leg_id", "delays", "reported_at"), new_run_dir(spark, "leg_columns"))
+    return dependencies.dependencies(legs, legs.columns)
+
+
+def consolidate_leg_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One agreed record per scheduled leg, published as ``leg_records``; contradictions also as ``leg_conflicts``."""
+    records = parse_lines(_lines(spark, base_dir), signed=True, keep=("line_id", "received_at"))
+    agreed = publish_table(reconcile.consolidate_legs(records, read_table(spark, base_dir, "carrier_filings")),
+                           new_run_dir(spark, "leg_records"), "leg_records")
+    publish_table(agreed.where(F.size("differing") > 0), new_run_dir(spark, "leg_conflicts"), "leg_conflicts")
+    return agreed
+
+
 # --- passengers --------------------------------------------------------------
 
 def passenger_bands(spark: SparkSession, base_dir: str) -> DataFrame:

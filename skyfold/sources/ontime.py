@@ -156,13 +156,13 @@ def line_errors(lines: DataFrame, signed: bool = False, keep: Iterable[str] = ("
 
 
 def read_csv_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Raw on-time CSV files as landing rows ``(file_name, line)``.
+    """The lines of all files below the given paths, as ``(file_name, line)``.
 
     The text source reads whole lines, so the validator sees every field of every
-    line, header included. Line terminators are ``\\n``; a ``\\r`` before it stays
-    in the line, as in the landing table.
+    line, header included. A line ends at ``\\n``; one ``\\r`` directly before it belongs
+    to the line end, so files from different systems give the same rows.
     """
     return (
-        spark.read.option("lineSep", "\n").text(paths)
-        .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+        spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(paths)
+        .select(F.col("_metadata.file_path").alias("file_name"), F.regexp_replace("value", r"\r\z", "").alias("line"))
     )
