@@ -366,6 +366,80 @@ STREAM_DEDUPE_FLIGHT_LINES_SQL = """
 SELECT arg_min(line_id, (received_at, line_id)) AS line_id, arg_min(file_name, (received_at, line_id)) AS file_name,
        line FROM ontime_lines GROUP BY line"""
 
+FUEL_COST_AT_KNOWN_PRICES_SQL = f"""
+WITH days AS (
+  SELECT origin, flight_date, sum(distance) AS flown FROM flight_legs WHERE distance IS NOT NULL GROUP BY ALL
+), known AS (
+  SELECT d.flight_date, arg_max(p.price, (p.year, p.month, p.published_at)) AS price
+  FROM (SELECT DISTINCT flight_date FROM days) d JOIN fuel_prices p ON p.published_at <= CAST(d.flight_date AS TIMESTAMP)
+  GROUP BY d.flight_date
+), months AS (
+  SELECT origin, CAST(year(flight_date) AS INTEGER) AS year, CAST(month(flight_date) AS INTEGER) AS month,
+         CAST(sum(flown) AS BIGINT) AS total_distance,
+         CAST(coalesce(sum(flown) FILTER (WHERE price IS NULL), 0) AS BIGINT) AS unpriced_distance,
+         coalesce(sum(CAST(flown AS DOUBLE) * price), 0) AS known_cost
+  FROM days LEFT JOIN known USING (flight_date) GROUP BY ALL
+)
+SELECT m.*, f.cost AS final_cost FROM months m
+LEFT JOIN ({MONTHLY_FUEL_COST_SQL}) f ON f.origin = m.origin AND f.year = m.year AND f.month = m.month"""
+
+OPERATING_PERIODS_SQL = f"""
+WITH legs AS (
+  SELECT carrier, flight_num, departure_ts AS ts FROM ({DEDUPE_FLIGHT_LEGS_SQL}) l
+  JOIN ({DEPARTURE_ARRIVAL_TIMES_SQL}) t USING (leg_id) WHERE departure_ts IS NOT NULL
+), marked AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER w > INTERVAL 240 HOUR THEN 1 ELSE 0 END AS starts
+  FROM legs WINDOW w AS (PARTITION BY carrier, flight_num ORDER BY ts)
+), numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY carrier, flight_num ORDER BY ts) AS period FROM marked
+)
+SELECT carrier, flight_num, min(ts) AS first_departure, max(ts) AS last_departure, count(*) AS legs
+FROM numbered GROUP BY carrier, flight_num, period"""
+
+ROUTE_MARGINS_SQL = f"""
+WITH flown AS (
+  SELECT l.*, p.price FROM ({DEDUPE_FLIGHT_LEGS_SQL}) l
+  LEFT JOIN ({_CURRENT_PRICES}) p ON p.year = year(flight_date) AND p.month = month(flight_date)
+  WHERE cancelled <> 'Cancel'
+), paid AS (
+  SELECT flight_num, sum(revenue) AS paid FROM (
+    SELECT DISTINCT ticket_id, flight_num, CAST(passenger.revenue AS DOUBLE) AS revenue FROM tickets)
+  WHERE revenue IS NOT NULL AND NOT isnan(revenue) GROUP BY flight_num
+), shares AS (
+  SELECT flight_num, paid / count(*) AS share FROM flown JOIN paid USING (flight_num) GROUP BY flight_num, paid
+)
+SELECT upper(origin) AS origin, upper(dest) AS dest, count(*) AS legs,
+       count(*) FILTER (WHERE distance IS NULL OR price IS NULL) AS unpriced_legs,
+       coalesce(sum(share), 0) AS revenue, coalesce(sum(distance * price), 0) AS fuel_cost,
+       coalesce(sum(share), 0) - coalesce(sum(distance * price), 0) AS margin
+FROM flown LEFT JOIN shares USING (flight_num) GROUP BY 1, 2"""
+
+CONSOLIDATE_LEG_RECORDS_SQL = f"""
+WITH records AS ({PARSE_FLIGHT_LINES_SIGNED_SQL}), lines AS (
+  SELECT * EXCLUDE (place) FROM (
+    SELECT flight_date, upper(trim(carrier)) AS carrier, flight_num, upper(trim(origin)) AS origin, upper(trim(dest)) AS dest,
+           crs_dep_time, dep_time, arr_time, arr_delay, distance, cancelled,
+           row_number() OVER (PARTITION BY flight_date, upper(trim(carrier)), flight_num, upper(trim(origin)), upper(trim(dest)), crs_dep_time
+                              ORDER BY received_at DESC, line_id DESC) AS place
+    FROM records JOIN (SELECT line_id, received_at FROM ontime_lines) USING (line_id)) WHERE place = 1
+), filings AS (
+  SELECT * EXCLUDE (place) FROM (
+    SELECT flight_date, upper(trim(carrier)) AS carrier, flight_num, upper(trim(origin)) AS origin, upper(trim(dest)) AS dest,
+           crs_dep_time, dep_time, arr_time, arr_delay, distance, cancelled,
+           row_number() OVER (PARTITION BY flight_date, upper(trim(carrier)), flight_num, upper(trim(origin)), upper(trim(dest)), crs_dep_time
+                              ORDER BY filed_at DESC, filing_id DESC) AS place
+    FROM carrier_filings) WHERE place = 1
+)
+SELECT flight_date, carrier, flight_num, origin, dest, crs_dep_time,
+       coalesce(f.dep_time, l.dep_time) AS dep_time, coalesce(f.arr_time, l.arr_time) AS arr_time,
+       coalesce(f.arr_delay, l.arr_delay) AS arr_delay, coalesce(f.distance, l.distance) AS distance,
+       coalesce(f.cancelled, l.cancelled) AS cancelled,
+       CASE WHEN f.cancelled IS NULL THEN 'lines' WHEN l.cancelled IS NULL THEN 'filings' ELSE 'both' END AS sources,
+       list_filter([CASE WHEN f.dep_time <> l.dep_time THEN 'dep_time' END, CASE WHEN f.arr_time <> l.arr_time THEN 'arr_time' END,
+                    CASE WHEN f.arr_delay <> l.arr_delay THEN 'arr_delay' END, CASE WHEN f.distance <> l.distance THEN 'distance' END,
+                    CASE WHEN f.cancelled <> l.cancelled THEN 'cancelled' END], lambda x: x IS NOT NULL) AS differing
+FROM lines l FULL JOIN filings f USING (flight_date, carrier, flight_num, origin, dest, crs_dep_time)"""
+
 # Report name -> reference SQL.
 REFERENCE_SQL = {
     "read_flight_csv_staging": STAGING_SQL,
@@ -402,6 +476,11 @@ REFERENCE_SQL = {
     "fuel_cost_by_carrier_month": FUEL_COST_BY_CARRIER_SQL,
     "unpriced_flight_months": UNPRICED_FLIGHT_MONTHS_SQL,
     "cheapest_fuel_month_from_csv": CHEAPEST_FUEL_MONTH_FROM_CSV_SQL,
+    "fuel_cost_at_known_prices": FUEL_COST_AT_KNOWN_PRICES_SQL,
+    "operating_periods": OPERATING_PERIODS_SQL,
+    "stream_operating_periods": OPERATING_PERIODS_SQL,
+    "route_margins": ROUTE_MARGINS_SQL,
+    "consolidate_leg_records": CONSOLIDATE_LEG_RECORDS_SQL,
     "passenger_bands": PASSENGER_BANDS_SQL,
     "ticket_statistics_by_flight": TICKET_STATISTICS_BY_FLIGHT_SQL,
     "statistics_by_batch": STATISTICS_BY_BATCH_SQL,

@@ -8,7 +8,7 @@ from datetime import date, datetime
 
 import duckdb
 
-TABLES = ("ontime_lines", "flight_legs", "tickets", "fuel_prices", "airport_stats")
+TABLES = ("ontime_lines", "flight_legs", "tickets", "fuel_prices", "airport_stats", "carrier_filings")
 
 
 def duck(base_dir: str, sql: str):

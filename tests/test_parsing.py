@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyfold.sources.ontime import line_errors, parse_lines, staging_fields
 from skyfold.operators.quality import wrong_field_count_lines
+from skyfold.plans import jobs
 
 BASE = "1987,10,14,3,741,730,912,849,PS,1451,NA,91,79,NA,23,11,SAN,SFO,447,NA,NA,0,0,NA,NA,NA,NA,NA,NA"
 
@@ -105,3 +106,19 @@ def test_parse_and_errors_partition_odd_lines(spark, odd):
     assert kept.join(failed, "line_id").count() == 0
     assert kept.count() + failed.count() == lines.count()
     assert parse_lines(lines).where(F.col("flight_date").isNull()).count() == 0
+
+
+def test_folder_of_files_becomes_a_table(spark, tmp_path):
+    lines = [BASE, change(f24="1", f28="0"), change(f0="1988", f1="11"), change(f16="SFO", f17="SAN")]
+    found = []
+    for end in ("\n", "\r\n"):
+        folder = tmp_path / f"files{len(end)}"
+        (folder / "1987" / "10").mkdir(parents=True)
+        (folder / "a.csv").write_bytes(("﻿Year,Month" + end + lines[0] + end + lines[1] + end).encode())
+        (folder / "1987" / "10" / "b.csv").write_bytes((lines[2] + end + end + "1,2" + end + lines[3] + end).encode())
+        (folder / "empty.csv").write_bytes(b"")
+        jobs.load_ontime_files(spark, str(folder), "flights_of_test")
+        found.append(sorted(spark.sql("SELECT * FROM flights_of_test").collect()))
+        assert spark.sql("SELECT count(*) AS n FROM flights_of_test WHERE origin = 'SAN'").first().n == 3
+    assert len(found[0]) == 4 and found[0] == found[1]
+    assert [r.delays.late_aircraft for r in found[0]].count("OnTime") == 1
