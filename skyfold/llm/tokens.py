@@ -222,26 +222,33 @@ class Tokens:
         with open(path, encoding="utf-8") as file:
             content = file.read()
         Vocabulary(content)
-        shared = spark.sparkContext.broadcast(content)
+        shared = spark.sparkContext.broadcast({"file": content})
+
+        def vocabulary() -> Vocabulary:
+            # Python workers keep broadcast values between tasks, and here the words they have seen, too.
+            kept = shared.value
+            if "made" not in kept:
+                kept["made"] = Vocabulary(kept["file"])
+            return kept["made"]
 
         @F.arrow_udf("binary")
         def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary = Vocabulary(shared.value)
+            made = vocabulary()
             for part in texts:
-                yield pa.array([vocabulary.encode(t or b"") for t in part.cast(pa.binary()).to_pylist()], pa.binary())
+                yield pa.array([made.encode(t or b"") for t in part.cast(pa.binary()).to_pylist()], pa.binary())
 
         @F.arrow_udf("string")
         def decode(numbers: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary = Vocabulary(shared.value)
+            made = vocabulary()
             for part in numbers:
-                yield pa.array(["".join(vocabulary.decode(n or b"")) for n in part.to_pylist()], pa.string())
+                yield pa.array(["".join(made.decode(n or b"")) for n in part.to_pylist()], pa.string())
 
         @F.arrow_udf("numbers binary, decoded string")
         def round_trip(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary = Vocabulary(shared.value)
+            made = vocabulary()
             for part in texts:
-                numbers = [vocabulary.encode(t or b"") for t in part.cast(pa.binary()).to_pylist()]
-                decoded = ["".join(vocabulary.decode(n)) for n in numbers]
+                numbers = [made.encode(t or b"") for t in part.cast(pa.binary()).to_pylist()]
+                decoded = ["".join(made.decode(n)) for n in numbers]
                 yield pa.StructArray.from_arrays([pa.array(numbers, pa.binary()), pa.array(decoded, pa.string())], ["numbers", "decoded"])
 
         self._encode, self._decode, self._round_trip = encode, decode, round_trip

@@ -38,11 +38,12 @@ def _folder(path: Column) -> Column:
     return F.regexp_extract(path, r"(?s)^(.*/)?", 1)
 
 
-def _expressions(host: Column, path: Column) -> Column:
-    labels, steps = F.split(host, r"\."), F.split(_folder(path), "/")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                        lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    # The last step is what follows the last slash, which is nothing.
+def _expressions(host: Column, path: Column, most_labels: int, most_steps: int) -> Column:
+    """Host suffixes with path prefixes, no longer than any rule has: so a long URL has few and short ones."""
+    labels, steps = F.split(host, r"\."), F.split(_folder(path), "/", most_steps + 1)
+    hosts = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most_labels))),
+                        lambda i: F.array_join(F.slice(labels, F.size(labels) - i + 1, i), "."))
+    # The last step is what follows the last slash, which is nothing, or what lies deeper than all rules.
     paths = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda i: F.concat(
         F.array_join(F.slice(steps, F.lit(1), i - 1), "/"), F.when(i > 1, F.lit("/")).otherwise(F.lit(""))))
     return F.flatten(F.transform(hosts, lambda h: F.transform(paths, lambda p: F.concat(h, F.lit("\n"), p))))
@@ -55,16 +56,19 @@ def judge_urls(urls: DataFrame, rules: DataFrame, otherwise: str = "allow") -> D
     subdomains if the URL's path starts with the rule's path. Of several, the
     one with the longest host and path wins, then the longest host. URLs that no
     rule fits get ``otherwise`` and a null rule. A null url, or one without
-    ``://``, has an empty host and path. All rows are kept, repeated ones too.
+    ``://``, has an empty host and path. All rows are kept, repeated ones too. Without
+    rules all URLs get ``otherwise``.
     """
     keep = [c for c in urls.columns if c not in ("host", "path", "rule", "verdict")]
     listed = rules.select(
         F.sha2(F.concat("host", F.lit("\n"), _folder(F.col("path"))), 256).alias("_listed"),
         F.col("path").alias("_rule_path"), F.concat("host", "path").alias("_rule"), F.length("host").alias("_host_length"),
         F.col("verdict").alias("_verdict")).withColumn("_prefix", F.substring("_listed", 1, 8))
+    # Two numbers for all rules: how many labels and steps the longest has.
+    labels, steps = rules.agg(F.max(F.size(F.split("host", r"\."))), F.max(F.size(F.split("path", "/")))).first()
     rows = urls.select(*keep, host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
                        F.monotonically_increasing_id().alias("_row"))
-    asked = rows.withColumn("_digest", F.explode(F.transform(_expressions(F.col("host"), F.col("path")),
+    asked = rows.withColumn("_digest", F.explode(F.transform(_expressions(F.col("host"), F.col("path"), labels or 1, steps or 1),
                                                              lambda e: F.sha2(e, 256))))
     met = asked.withColumn("_prefix", F.substring("_digest", 1, 8)).join(listed, "_prefix", "left")
     fits = (F.col("_digest") == F.col("_listed")) & F.startswith(F.col("path"), F.col("_rule_path"))

@@ -46,3 +46,12 @@ def test_archives_round_trip(spark, tmp_path):
         assert (got[i].payload_bytes, got[i].payload_digest) == (len(data), hashlib.sha1(data).hexdigest()), i
         assert (got[i].record_type, got[i].refers_to) == (("revisit", 5) if i in (3, 4) else ("response", None))
         assert data in payloads or i in (3, 4)
+
+
+def test_very_long_urls(spark):
+    rows = [(1, "http://" + "a." * 50_000 + "net/" + "x/" * 50_000), (2, "http://c.org/" + "y/" * 50_000), (3, "http://example.net/en/" + "z" * 100_000)]
+    rules = spark.createDataFrame([r for r in urls.RULES], "host string, path string, verdict string")
+    got = {r.page_id: (r.rule, r.verdict) for r in urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()}
+    assert got == {1: ("net/", "block"), 2: (None, "allow"), 3: ("example.net/en/", "allow")}
+    none = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules.limit(0)).collect()
+    assert [(r.rule, r.verdict) for r in none] == [(None, "allow")] * 3
