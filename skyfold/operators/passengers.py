@@ -34,7 +34,8 @@ def with_bands(tickets: DataFrame) -> DataFrame:
 
 def passenger_bands(tickets: DataFrame) -> DataFrame:
     """One row per distinct ticket: ticket_id, age_band, revenue_band."""
-    one = tickets.groupBy("ticket_id").agg(F.any_value("passenger").alias("passenger"))
+    age, revenue = F.any_value("passenger.age"), F.any_value("passenger.revenue")
+    one = tickets.groupBy("ticket_id").agg(F.struct(age.alias("age"), revenue.alias("revenue")).alias("passenger"))
     return with_bands(one).select("ticket_id", "age_band", "revenue_band")
 
 
@@ -141,19 +142,17 @@ def ticket_violations(tickets: DataFrame) -> DataFrame:
     not NaN or negative (unknown is allowed); payer is Company or Personal; a
     ticket id occurs in one row only.
     """
-    one = tickets.groupBy("ticket_id").agg(
-        F.any_value("passenger").alias("p"), F.any_value("payer").alias("payer"),
-        F.count(F.lit(1)).alias("copies"),
-    )
-    gender, age, revenue, payer = F.col("p.gender"), F.col("p.age"), F.col("p.revenue"), F.col("payer")
+    gender, age, revenue, payer = F.col("passenger.gender"), F.col("passenger.age"), F.col("passenger.revenue"), F.col("payer")
     checks = [
         ("gender", gender.isNull() | (F.char_length(gender) != 1), gender),
         ("age", age.isNull() | (age < 0), age.cast("string")),
         ("revenue", F.isnan(revenue) | (revenue < 0), revenue.cast("string")),
         ("payer", payer.isNull() | ~payer.isin(*PAYERS), payer),
-        ("repeated", F.col("copies") > 1, F.col("copies").cast("string")),
     ]
     failed = F.array(*[
         F.when(bad, F.struct(F.lit(rule).alias("rule"), value.alias("value"))) for rule, bad, value in checks
     ])
-    return one.select("ticket_id", F.inline(F.array_compact(failed)))
+    # Rules are checked where the ticket is read, so only broken ones and counts per ticket are moved.
+    broken = tickets.select("ticket_id", F.inline(F.array_compact(failed))).distinct()
+    repeated = tickets.groupBy("ticket_id").agg(F.count("*").alias("copies")).where("copies > 1")
+    return broken.unionAll(repeated.select("ticket_id", F.lit("repeated"), F.col("copies").cast("string")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyfold.sources.ontime import N_FIELDS
+from skyfold.sources.ontime import N_FIELDS, line_messages
 
 # Landing file names end in _YYYY_MM.csv or _YYYY_MM_resend.csv.
 FILE_MONTH_PATTERN = r"_([0-9]{4})_([0-9]{2})(_resend)?\.csv$"
@@ -31,9 +31,13 @@ def wrong_field_count_lines(lines: DataFrame) -> DataFrame:
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Line texts in two or more rows: copies, distinct files and the first line_id.
 
-    Counted per (text, file) first, so the distinct-file count needs no second
-    pass over the raw rows.
+    Texts are counted by a 64-bit hash first; only those whose hash repeats are
+    compared. They are counted per (text, file), so the distinct-file count needs no
+    further pass.
     """
+    hashed = lines.select("line", "file_name", "line_id", F.xxhash64("line").alias("_hash"))
+    again = hashed.groupBy("_hash").agg(F.count("*").alias("_rows")).where("_rows > 1")
+    lines = hashed.join(again, "_hash", "left_semi")
     per_file = lines.groupBy("line", "file_name").agg(
         F.count(F.lit(1)).alias("_n"), F.min("line_id").alias("_first")
     )
@@ -45,10 +49,9 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def errors_by_message(errors: DataFrame) -> DataFrame:
-    """Per error message: error rows and distinct lines."""
-    per_line = errors.groupBy("error", "line_id").agg(F.count(F.lit(1)).alias("_n"))
-    return per_line.groupBy("error").agg(F.sum("_n").alias("error_rows"), F.count(F.lit(1)).alias("lines"))
+def errors_by_message(lines: DataFrame) -> DataFrame:
+    """Per error message: error rows and lines that have it, counted within each line first."""
+    return line_messages(lines).groupBy("error").agg(F.sum("times").alias("error_rows"), F.count("*").alias("lines"))
 
 
 def errors_by_field(errors: DataFrame) -> DataFrame:

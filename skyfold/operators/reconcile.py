@@ -15,19 +15,14 @@ LEG_KEY = ("flight_date", "carrier", "flight_num", "origin", "dest", "crs_dep_ti
 def reconcile_sources(records: DataFrame, legs: DataFrame, key: Sequence[str] = LEG_KEY) -> DataFrame:
     """Scheduled legs whose number of records differs between the two sources.
 
-    Both sides are counted per key before the full outer join, so duplicates
-    and hot keys reach the join as one row per key. Columns: the key columns,
+    Both sides go through one grouping, which counts them per key before rows are
+    moved. Columns: the key columns,
     ``in_lines``, ``in_legs`` and ``status`` (``lines_only``, ``legs_only`` or
     ``count_differs``).
     """
     key = list(key)
-    a = records.groupBy(*key).agg(F.count(F.lit(1)).alias("in_lines"))
-    b = legs.groupBy(*key).agg(F.count(F.lit(1)).alias("in_legs"))
-    both = a.join(b, [a[k].eqNullSafe(b[k]) for k in key], "full_outer").select(
-        *[F.coalesce(a[k], b[k]).alias(k) for k in key],
-        F.coalesce("in_lines", F.lit(0)).alias("in_lines"),
-        F.coalesce("in_legs", F.lit(0)).alias("in_legs"),
-    )
+    rows = records.select(*key, F.lit(1).alias("line"), F.lit(0).alias("leg")).unionAll(legs.select(*key, F.lit(0), F.lit(1)))
+    both = rows.groupBy(*key).agg(F.sum("line").alias("in_lines"), F.sum("leg").alias("in_legs"))
     status = (
         F.when(F.col("in_legs") == 0, "lines_only")
         .when(F.col("in_lines") == 0, "legs_only")

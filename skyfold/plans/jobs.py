@@ -75,7 +75,7 @@ def flight_line_errors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def error_counts_by_message(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.errors_by_message(line_errors(_lines(spark, base_dir), keep=("line_id",)))
+    return quality.errors_by_message(_lines(spark, base_dir))
 
 
 def error_counts_by_field(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -179,7 +179,7 @@ def _repaired_legs(spark: SparkSession, base_dir: str, with_depth: bool = False)
         "was_ghost", F.coalesce(F.col("arr_time") == -1, F.lit(False))
     )
     return ghosts.repair_ghosts(legs, GHOST_WINDOW_SECONDS, id_col="leg_id", with_depth=with_depth,
-                                checkpoint=True)
+                                save_as=new_run_dir(spark, "legs_by_day"))
 
 
 def ghost_chain_depths(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -195,7 +195,7 @@ def repair_ghosts_from_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse lines keeping negative values, repair ghosts within 600 s, write the result."""
     records = parse_lines(_lines(spark, base_dir), signed=True)
     timed = ghosts.with_departure_arrival(records)
-    repaired = ghosts.repair_ghosts(timed, GHOST_WINDOW_SECONDS, id_col="line_id", checkpoint=True).select(
+    repaired = ghosts.repair_ghosts(timed, GHOST_WINDOW_SECONDS, id_col="line_id", save_as=new_run_dir(spark, "records_by_day")).select(
         "line_id", "flight_num", "departure_ts", "arr_time", "crs_arr_time", "dest", "repaired"
     )
     return write_fresh(repaired, new_run_dir(spark, "records_repaired"))
@@ -383,7 +383,7 @@ def list_ghost_legs(spark: SparkSession, base_dir: str) -> DataFrame:
 def repair_ghost_legs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Repair the ghost legs of the operations feed within 600 s and write all legs."""
     legs = _legs(spark, base_dir)
-    repaired = ghosts.repair_ghosts(ghosts.with_departure_arrival(legs), GHOST_WINDOW_SECONDS, checkpoint=True)
+    repaired = ghosts.repair_ghosts(ghosts.with_departure_arrival(legs), GHOST_WINDOW_SECONDS, save_as=new_run_dir(spark, "legs_by_day"))
     return write_fresh(repaired.select(*legs.columns, "departure_ts", "repaired"), new_run_dir(spark, "legs_repaired"))
 
 

@@ -33,16 +33,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/skyfold/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``SparkContext`` has a checkpoint folder; return it."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    root = work_root(spark)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def local_session(app: str = "skyfold", cores: int | None = None) -> SparkSession:
     """A local session sized for a laptop or CI box (UI off, UTC, AQE on)."""
     n = cores or int(os.environ.get("SKYFOLD_CORES", "8"))
