@@ -175,9 +175,9 @@ def ghost_rate_by_carrier_month(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def _repaired_legs(spark: SparkSession, base_dir: str, with_depth: bool = False) -> DataFrame:
-    legs = ghosts.with_departure_arrival(_legs(spark, base_dir)).withColumn(
-        "was_ghost", F.coalesce(F.col("arr_time") == -1, F.lit(False))
-    )
+    legs = ghosts.with_departure_arrival(_legs(spark, base_dir)).select(
+        "leg_id", "flight_num", "departure_ts", "dep_time", "arr_time", "crs_dep_time", "crs_arr_time", "origin", "dest",
+        F.coalesce(F.col("arr_time") == -1, F.lit(False)).alias("was_ghost"))
     return ghosts.repair_ghosts(legs, GHOST_WINDOW_SECONDS, id_col="leg_id", with_depth=with_depth,
                                 save_as=new_run_dir(spark, "legs_by_day"))
 

@@ -131,8 +131,13 @@ def scheduled_keys(lines: DataFrame) -> DataFrame:
     return checked.select(F.inline(F.array_compact(F.array(F.when(valid, key))))).distinct().drop("line")
 
 
-def _with_errors(lines: DataFrame, signed: bool, keep: list[str]) -> DataFrame:
-    """Add ``errors``, an array of (field, error), to each line."""
+def line_errors(lines: DataFrame, signed: bool = False, keep: Iterable[str] = ("line_id", "line")) -> DataFrame:
+    """Every validation error of every line as ``(*keep, field, error)`` rows.
+
+    A line with the wrong field count gets only that error. Otherwise each failing
+    integer field gives a row named by its header, and a bad date one ``Date`` row.
+    """
+    keep = list(keep)
     checked = _checked(split_fields(lines), keep, signed)
     count_ok = F.col("count_ok")
     candidates = [
@@ -147,25 +152,21 @@ def _with_errors(lines: DataFrame, signed: bool, keep: list[str]) -> DataFrame:
         F.when(count_ok & F.col("flight_date").isNull(),
                F.struct(F.lit("Date").alias("field"), F.lit(DATE_NOT_PARSEABLE).alias("error")))
     )
-    return checked.select(*keep, F.array_compact(F.array(*candidates)).alias("errors"))
-
-
-def line_errors(lines: DataFrame, signed: bool = False, keep: Iterable[str] = ("line_id", "line")) -> DataFrame:
-    """Every validation error of every line as ``(*keep, field, error)`` rows.
-
-    A line with the wrong field count gets only that error. Otherwise each failing
-    integer field gives a row named by its header, and a bad date one ``Date`` row.
-    """
-    keep = list(keep)
-    return _with_errors(lines, signed, keep).select(*keep, F.inline("errors"))
+    return checked.select(*keep, F.inline(F.array_compact(F.array(*candidates))))
 
 
 def line_messages(lines: DataFrame) -> DataFrame:
     """For each line, its error messages and how many ``times`` it has each: (error, times)."""
-    errors = F.transform("errors", lambda e: e["error"])
-    counted = F.transform(F.array_distinct(errors), lambda m: F.struct(
-        m.alias("error"), F.size(F.filter(errors, lambda e: e == m)).alias("times")))
-    return _with_errors(lines, False, []).select(F.inline(counted))
+    checked = _checked(split_fields(lines), [], False)
+    count_ok = F.col("count_ok")
+    bad_ints = F.size(F.array_compact(F.array(*[F.when(F.col(name).isNull(), 1) for _, name in INT_FIELDS])))
+    found = [
+        (WRONG_FIELD_COUNT, F.when(~count_ok, 1)),
+        (INT_NOT_PARSEABLE, F.when(count_ok & (bad_ints > 0), bad_ints)),
+        (DATE_NOT_PARSEABLE, F.when(count_ok & F.col("flight_date").isNull(), 1)),
+    ]
+    return checked.select(F.inline(F.array_compact(F.array(*[
+        F.when(times.isNotNull(), F.struct(F.lit(message).alias("error"), times.alias("times"))) for message, times in found]))))
 
 
 def read_csv_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
