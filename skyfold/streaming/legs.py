@@ -1,12 +1,11 @@
-"""Streaming over the operations feed: watermarked daily counts, fuel cost, ghost repair."""
+"""Streaming over the operations feed: watermarked daily counts and fuel cost."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.operators import fuel, ghosts
-from skyfold.plans.commits import CommitLog
+from skyfold.operators import fuel
 from skyfold.streaming.common import RevisionLog, read_landing, run
 
 
@@ -53,43 +52,3 @@ def stream_monthly_fuel_cost(spark: SparkSession, landing_dir: str, schema, pric
     run(totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
         .foreachBatch(log.sink(price)))
     return log.current()
-
-
-def stream_ghost_repair(spark: SparkSession, landing_dir: str, schema, out_root: str, checkpoint_dir: str,
-                        window_seconds: int = 600, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Repair ghost legs as reports stream in, revising earlier answers.
-
-    A leg's repair depends only on the legs after it. So when new legs of a
-    flight number arrive, only legs from the last non-ghost leg before the
-    earliest new one onwards can change (a non-ghost leg always ends the chains
-    before it). Each micro-batch appends its legs to the received-legs table,
-    repairs that tail of every flight number it touched -- each leg in it still
-    sees all its successors -- and upserts the results by leg_id. After the
-    whole stream the output equals a batch repair of all legs.
-    """
-    legs = read_landing(spark, landing_dir, schema, max_files_per_trigger)
-    received = CommitLog(spark, f"{out_root}/received")
-    log = RevisionLog(spark, f"{out_root}/repaired", ["leg_id"])
-    columns = ["leg_id", "flight_num", "departure_ts", "arr_time", "crs_arr_time", "dest", "repaired"]
-
-    def repair(batch: DataFrame, batch_id: int) -> DataFrame:
-        received.write_unit(f"{batch_id:020d}", batch)
-        history = ghosts.with_departure_arrival(received.read_units())
-        new = ghosts.with_departure_arrival(batch)
-        starts = new.groupBy("flight_num").agg(F.min("departure_ts").alias("_t0"))
-        ts = F.col("departure_ts")
-        touched = history.join(starts, "flight_num", "inner")
-        cuts = (
-            touched.where(ts.isNotNull() & (ts < F.col("_t0")) & ~F.coalesce(F.col("arr_time") == -1, F.lit(False)))
-            .groupBy("flight_num").agg(F.max("departure_ts").alias("_cut"))
-        )
-        tail = (
-            touched.join(cuts, "flight_num", "left")
-            .where(ts.isNotNull() & (F.col("_cut").isNull() | (ts >= F.col("_cut"))))
-            .drop("_t0", "_cut")
-        )
-        scope = tail.unionByName(new.where(ts.isNull()))
-        return ghosts.repair_ghosts(scope, window_seconds, id_col="leg_id").select(*columns)
-
-    run(legs.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(log.sink(repair)))
-    return log.current()
