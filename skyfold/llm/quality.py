@@ -2,27 +2,23 @@
 
 Two histograms describe a document: the classes of its characters, and how often
 it uses common words. Both are compared with references per language by
-Jensen-Shannon distance. The references are the histograms of all documents of a
-language that pass the plain rules. A document is kept if some language is close
-enough in both; histograms of very short texts say little and are not compared.
+Jensen-Shannon distance. Common words are those that most documents of a language
+have. The references are the histograms of all documents of a language that pass the
+plain rules. A document is kept if some language is close enough in both; histograms
+of very short texts say little and are not compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyfold.llm.common import save, words
 from skyfold.sources.tables import read_table
 
-# Frequent function words of each language.
-COMMON_WORDS = {
-    "de": ("das", "der", "die", "ein", "ist", "nicht", "und", "von", "zu"),
-    "en": ("and", "for", "in", "is", "of", "that", "the", "this", "to"),
-    "es": ("de", "el", "en", "la", "los", "para", "que", "un", "y"),
-    "fr": ("de", "des", "est", "et", "la", "le", "les", "que", "un"),
-}
-VOCABULARY = tuple(sorted({w for listed in COMMON_WORDS.values() for w in listed}))
+COMMON = 10
 CLASSES = ("lower", "upper", "digit", "point", "other")
 
 MAX_CHAR_DISTANCE = 0.20
@@ -32,7 +28,19 @@ MIN_WORDS = 40
 WINDOW = 5  # words; describe() joins runs of two and four to it
 
 
-def _base(docs: DataFrame) -> DataFrame:
+def common_words(docs: DataFrame, each: int = COMMON) -> list[str]:
+    """The words that stand in most documents of each language, ``each`` per language; ties go by the alphabet.
+
+    A document counts a word once, so junk that repeats a word does not make it common.
+    """
+    found = docs.where("lang is not null").select("lang", F.explode(F.array_distinct(words(F.col("text")))).alias("word")).groupBy(
+        "lang", "word").agg(F.count("*").alias("n"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    best = found.withColumn("place", place).where(F.col("place") <= each).select("word").distinct().collect()
+    return sorted(r["word"] for r in best)
+
+
+def _base(docs: DataFrame, common: Sequence[str]) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     df = docs.select("doc_id", "lang", text.alias("text"), words(F.col("text")).alias("w"))
     df = df.withColumn("h", F.transform("w", lambda x: F.xxhash64(x)))
@@ -44,7 +52,7 @@ def _base(docs: DataFrame) -> DataFrame:
         # All that is neither a lower-case letter nor blank: usually a small part.
         "rest": F.regexp_replace("text", r"[\p{Ll}\x20\x09-\x0D]+", ""),
         "pairs": _joined("h", "h", 1),
-        "hits": F.filter("h", lambda x: x.isin(*[F.xxhash64(F.lit(w)) for w in VOCABULARY])),
+        "hits": F.filter("h", lambda x: x.isin(*[F.xxhash64(F.lit(w)) for w in common])) if common else F.array().cast("array<bigint>"),
     })
 
 
@@ -58,15 +66,15 @@ def _without(column: str, pattern: str) -> Column:
     return F.length(column) - F.length(F.regexp_replace(column, pattern, ""))
 
 
-def describe(docs: DataFrame) -> DataFrame:
-    """The plain counts of each document and its two histograms.
+def describe(docs: DataFrame, common: Sequence[str]) -> DataFrame:
+    """The plain counts of each document and its two histograms, the second over ``common`` words and all others.
 
     ``docs`` needs doc_id, lang and text. Null text counts as empty. A word is
     repeated if it stands in a window of five words that the text has twice or
     more, the first one included; each word counts once.
     """
     # Runs of two words, then four, then five; the last only where a run of four repeats.
-    df = _base(docs).withColumn("fours", _joined("pairs", "pairs", 2)).withColumn(
+    df = _base(docs, common).withColumn("fours", _joined("pairs", "pairs", 2)).withColumn(
         "windows", F.when(F.size(F.array_distinct("fours")) < F.size("fours"), _joined("fours", "h", 4)))
     df = df.select(
         "doc_id", "lang", "n_words", "word_chars",
@@ -80,13 +88,13 @@ def describe(docs: DataFrame) -> DataFrame:
     df = df.withColumn("again", F.expr(
         "sort_array(transform(filter(ordered, (e, k) -> e.h = get(ordered, k - 1).h OR e.h = get(ordered, k + 1).h), e -> e.i))"))
     covered = F.expr(f"aggregate(transform(again, (p, k) -> least({WINDOW}, coalesce(get(again, k + 1) - p, {WINDOW}))), 0L, (a, x) -> a + x)")
-    counted = F.array(*[F.size("hits") - F.size(F.array_remove("hits", F.xxhash64(F.lit(w)))) for w in VOCABULARY])
+    counted = F.array(*[F.size("hits") - F.size(F.array_remove("hits", F.xxhash64(F.lit(w)))) for w in common])
     return df.select(
         "doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines",
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
         F.array(F.col("word_chars") - F.col("n_rest"), "upper", "digit", "point",
                 F.col("n_rest") - F.col("upper") - F.col("digit") - F.col("point")).cast("array<double>").alias("chars"),
-        F.concat(counted, F.array(F.col("n_words") - F.size("hits"))).cast("array<double>").alias("common"))
+        F.concat(counted.cast("array<double>"), F.array(F.col("n_words") - F.size("hits")).cast("array<double>")).alias("common"))
 
 
 def base_failed() -> Column:
@@ -107,10 +115,10 @@ def _distance(shares: str, reference: list[float]) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, x: a + x) / 2, F.lit(0.0)))
 
 
-def language_references(described: DataFrame) -> dict[str, dict[str, list[float]]]:
-    """Mean histograms per language of :data:`COMMON_WORDS`, over all documents that pass the plain rules."""
-    passed = described.where(F.col("lang").isin(*COMMON_WORDS) & ~base_failed())
-    sizes = {"chars": len(CLASSES), "common": len(VOCABULARY) + 1}
+def language_references(described: DataFrame, common: Sequence[str]) -> dict[str, dict[str, list[float]]]:
+    """Mean histograms per language, over all its documents that pass the plain rules."""
+    passed = described.where(F.col("lang").isNotNull() & ~base_failed())
+    sizes = {"chars": len(CLASSES), "common": len(common) + 1}
     means = [F.array(*[F.avg(F.get(name + "_share", F.lit(i))) for i in range(n)]).alias(name) for name, n in sizes.items()]
     rows = passed.withColumns({f"{name}_share": _share(name) for name in sizes}).groupBy("lang").agg(*means).collect()
     return {r["lang"]: {name: list(r[name]) for name in sizes} for r in rows}
@@ -120,17 +128,27 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     """One row per document with its counts, distances, base_failed and kept.
 
     ``char_distance`` and ``word_distance`` are those to the closest language;
-    they are null where the text is too short to compare.
+    they are null where the text is too short to compare. Repeated rows are judged like
+    any others; if no document has a language, only the plain rules decide. Columns other
+    than doc_id, lang and text play no part.
     """
-    described = save(describe(docs), "quality_counts")
-    references = language_references(described)
+    common = common_words(docs)
+    described = save(describe(docs, common), "quality_counts")
+    references = language_references(described, common)
     df = described.withColumns({"chars": _share("chars"), "common": _share("common"), "base_failed": base_failed()})
-    near = [F.struct(_distance("common", r["common"]).alias("word"), _distance("chars", r["chars"]).alias("char"),
-                     F.lit(lang).alias("lang")) for lang, r in sorted(references.items())]
-    closest = F.array_min(F.array(*near)) if near else F.lit(None).cast("struct<word:double,char:double,lang:string>")
+    long_words, long_chars = F.col("n_words") >= MIN_WORDS, F.col("word_chars") >= MIN_CHARS
+
+    def near(lang: str, reference: dict[str, list[float]]) -> Column:
+        word, char = _distance("common", reference["common"]), _distance("chars", reference["chars"])
+        # The closest language is the one whose worse distance, as a share of its limit, is the smallest.
+        worse = F.greatest(F.when(long_words, word / MAX_WORD_DISTANCE).otherwise(0.0), F.when(long_chars, char / MAX_CHAR_DISTANCE).otherwise(0.0))
+        return F.struct(worse.alias("worse"), word.alias("word"), char.alias("char"), F.lit(lang).alias("lang"))
+
+    closest = F.array_min(F.array(*[near(lang, r) for lang, r in sorted(references.items())])) if references else F.lit(None).cast(
+        "struct<worse:double,word:double,char:double,lang:string>")
     df = df.withColumn("closest", closest).withColumns({
-        "char_distance": F.when(F.col("word_chars") >= MIN_CHARS, F.col("closest.char")),
-        "word_distance": F.when(F.col("n_words") >= MIN_WORDS, F.col("closest.word"))})
+        "char_distance": F.when(long_chars, F.col("closest.char")),
+        "word_distance": F.when(long_words, F.col("closest.word"))})
     normal = (F.coalesce("char_distance", F.lit(0.0)) <= MAX_CHAR_DISTANCE) & (
         F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE)
     return df.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

@@ -315,3 +315,45 @@ def test_repeated_rows_reach_the_mix_target(spark):
     mixed = mixing.mix_documents(docs, share=0.5)
     assert mixed.columns == docs.columns and {r.key for r in mixed.collect()} == {"kept"}
     assert 595 <= mixed.count() <= 605
+
+
+def test_quality_distances_in_five_languages(spark):
+    rng = random.Random(21)
+    rows = []
+    for lang, letters in {"en": "abcdef", "fi": "kitlao", "de": "umnrst", "tr": "yzgölü", "es": "qpevio"}.items():
+        common = ["".join(rng.choice(letters) for _ in range(3)) for _ in range(12)]
+        for _ in range(30):
+            found = [rng.choice(common) if rng.random() < 0.5 else "".join(rng.choice(letters) for _ in range(6)) for _ in range(rng.choice([30, 250]))]
+            rows.append((len(rows), " ".join(found).capitalize() + ".", lang, "s"))
+    clean = len(rows)
+    rows += [(clean + i, " ".join(f"#{rng.randrange(999)}%" for _ in range(60)), "fi", "junk") for i in range(3)] + [(900, rows[3][1], None, "s"), (901, None, "fi", "s")]
+    got = {r.doc_id: r for r in quality.judge_quality(spark.createDataFrame(rows, SCHEMA)).collect()}
+
+    by_lang = defaultdict(Counter)
+    for _, text, lang, _ in rows:
+        if lang:
+            by_lang[lang].update(set((text or "").split()))
+    common = sorted({w for c in by_lang.values() for w, _ in sorted(c.items(), key=lambda x: (-x[1], x[0]))[:quality.COMMON]})
+
+    def histograms(text):
+        words = (text or "").split()
+        letters = "".join(words)
+        kinds = [sum(c.islower() for c in letters), sum(c.isupper() for c in letters), sum(c.isdigit() for c in letters), sum(c in ".,;:!?'\"()-" for c in letters)]
+        uses = [words.count(w) for w in common]
+        share = lambda counts, total: np.array([*counts, total - sum(counts)]) / max(total, 1)
+        return share(kinds, len(letters)), share(uses, len(words))
+
+    def distance(p, q):
+        middle = (p + q) / 2
+        half = lambda x: sum(a * np.log2(a / m) for a, m in zip(x, middle) if a > 0)
+        return np.sqrt(max(half(p) + half(q), 0) / 2)
+
+    passed = [r for r in rows if r[2] and not got[r[0]].base_failed]
+    references = {lang: [np.mean([histograms(r[1])[k] for r in passed if r[2] == lang], axis=0) for k in (0, 1)] for lang in by_lang}
+    for i, text, *_ in rows:
+        r, (chars, uses) = got[i], histograms(text)
+        tried = [(distance(chars, c) if r.word_chars >= 100 else 0, distance(uses, w) if r.n_words >= 40 else 0) for c, w in references.values()]
+        assert r.kept == (not r.base_failed and any(c <= quality.MAX_CHAR_DISTANCE and w <= quality.MAX_WORD_DISTANCE for c, w in tried)), i
+        if r.n_words >= 40:
+            assert any(abs(r.word_distance - w) < 1e-9 and abs(r.char_distance - c) < 1e-9 for c, w in tried)
+    assert sum(got[i].kept for i in range(clean)) >= clean - 3 and not any(got[clean + i].kept for i in range(3)) and got[900].kept
