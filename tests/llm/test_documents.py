@@ -326,7 +326,7 @@ def test_quality_distances_in_five_languages(spark):
             found = [rng.choice(common) if rng.random() < 0.5 else "".join(rng.choice(letters) for _ in range(6)) for _ in range(rng.choice([30, 250]))]
             rows.append((len(rows), " ".join(found).capitalize() + ".", lang, "s"))
     clean = len(rows)
-    rows += [(clean + i, " ".join(f"#{rng.randrange(999)}%" for _ in range(60)), "fi", "junk") for i in range(3)] + [(900, rows[3][1], None, "s"), (901, None, "fi", "s")]
+    rows += [(clean + i, " ".join(f"#{rng.randrange(999)}%" for _ in range(60)), None, "junk") for i in range(3)] + [(900, rows[3][1], None, "s"), (901, None, "fi", "s")]
     got = {r.doc_id: r for r in quality.judge_quality(spark.createDataFrame(rows, SCHEMA)).collect()}
 
     by_lang = defaultdict(Counter)
@@ -356,4 +356,6 @@ def test_quality_distances_in_five_languages(spark):
         assert r.kept == (not r.base_failed and any(c <= quality.MAX_CHAR_DISTANCE and w <= quality.MAX_WORD_DISTANCE for c, w in tried)), i
         if r.n_words >= 40:
             assert any(abs(r.word_distance - w) < 1e-9 and abs(r.char_distance - c) < 1e-9 for c, w in tried)
-    assert sum(got[i].kept for i in range(clean)) >= clean - 3 and not any(got[clean + i].kept for i in range(3)) and got[900].kept
+    lost = [(got[i].n_words, got[i].base_failed, got[i].word_distance, got[i].char_distance) for i in range(clean) if not got[i].kept]
+    assert len(lost) <= 3, lost
+    assert got[900].kept and not any(got[clean + i].kept for i in range(3))
