@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("ontime_lines", "flight_legs", "tickets", "fuel_prices", "airport_stats")
+TABLES = ("ontime_lines", "flight_legs", "tickets", "fuel_prices", "airport_stats", "carrier_filings", "delay_archive")
 
 
 def table_path(base_dir: str, name: str) -> str:
