@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,7 +73,8 @@ def test_similar_sets_in_parts(docs, monkeypatch):
     assert sorted(similar_sets.similar_sets(docs, 3, 70).collect()) == whole
 
 
-def test_repeated_passages_against_all_windows(docs, texts):
+@pytest.mark.parametrize("sorted_at_once", [100_000, 3])
+def test_repeated_passages_against_all_windows(docs, texts, sorted_at_once):
     words = [WORDS.findall((t or "").lower()) for t in texts]
     where = defaultdict(set)
     for d, w in enumerate(words):
@@ -80,7 +82,7 @@ def test_repeated_passages_against_all_windows(docs, texts):
             where[tuple(w[i:i + 50])].add(d)
     covered = {(d, k) for d, w in enumerate(words) for i in range(len(w) - 49)
                if len(where[tuple(w[i:i + 50])]) > 1 for k in range(i, i + 50)}
-    got = repeats.repeated_passages(docs).collect()
+    got = repeats.repeated_passages(docs, sorted_at_once=sorted_at_once).collect()
     found = {(r.doc_id, k) for r in got for k in range(r.first_word, r.end_word)}
     assert found == covered and covered and all(r.other_doc_id != r.doc_id for r in got)
 
@@ -111,6 +113,30 @@ def test_all_copies_of_a_passage_in_a_document_are_found(spark):
     assert {(r.doc_id, r.first_word, r.end_word) for r in got} == expected
 
 
+@pytest.mark.parametrize("seed", range(30))
+def test_suffix_matches_equal_all_runs(seed):
+    """Many variants of one text, so that the best partner of a run is often not the nearest suffix."""
+    rng = random.Random(seed)
+    base = [f"w{rng.randrange(500)}" for _ in range(160)]
+    texts = [[w if rng.random() > 0.03 else rng.choice("xyz") for w in base[rng.randrange(30):]] for _ in range(25)]
+    where = defaultdict(set)
+    for d, t in enumerate(texts):
+        for i in range(len(t) - 49):
+            where[tuple(t[i:i + 50])].add(d)
+    expected = {(d, k) for d, t in enumerate(texts) for i in range(len(t) - 49)
+                if len(where[tuple(t[i:i + 50])]) > 1 for k in range(i, i + 50)}
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(25)), "text": [" ".join(t) for t in texts]})
+    leads = pa.Table.from_batches(repeats._minimiser_rows(50)([batch])).column("lead").to_pylist()
+    batch = batch.append_column("leads", pa.array([leads] * 25, pa.list_(pa.int64())))
+    rows = pa.Table.from_batches(repeats._suffix_rows(50)([batch])).sort_by([("lead", "ascending"), ("doc_id", "ascending"), ("at", "ascending")])
+    found = set()
+    for match in repeats._match_rows(50)(rows.to_batches(max_chunksize=7)):
+        for r in match.to_pylist():
+            assert r["other"] != r["doc_id"]
+            found |= {(r["doc_id"], k) for k in range(r["first_word"], r["end_word"])}
+    assert found == expected
+
+
 def test_leaks_with_replaced_words(spark):
     rng = random.Random(2)
     fresh = lambda k: [f"w{rng.randrange(5000)}" for _ in range(k)]
