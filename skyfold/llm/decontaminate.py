@@ -19,6 +19,8 @@ from skyfold.sources.tables import read_table
 # 1: the seed looks at this word. 0: any word may stand here.
 MASKS = ("11010011", "10111001")
 CONTEXT = 16
+# Seeds that share one stored stretch of a text.
+BLOCK = 256
 MIN_EQUAL_PERCENT = 80
 MIN_EQUAL_WORDS = 10
 BROADCAST_SEEDS = 500_000
@@ -30,10 +32,18 @@ def _word_hashes(text: Column) -> Column:
 
 
 def _seeds(df: DataFrame, place: str) -> DataFrame:
-    """A row for each position and mask, with the hash of the words the mask looks at."""
+    """A row for each position and mask, with the hash of the words the mask looks at.
+
+    Texts are cut into blocks first, so that a row carries only the words near its
+    seed as ``tokens``, however long the text is. ``place`` counts from their start.
+    """
     length = len(MASKS[0])
-    places = F.when(F.size("tokens") >= length, F.sequence(F.lit(0), F.size("tokens") - length))
-    at = df.withColumn(place, F.explode(places))
+    places = F.size("tokens") - length + 1
+    blocks = df.withColumn("_from", F.explode(F.when(places > 0, F.sequence(F.lit(0), places - 1, F.lit(BLOCK)))))
+    blocks = blocks.withColumn("_first", F.least("_from", F.lit(CONTEXT))).withColumn(
+        "_last", F.col("_first") + F.least(F.lit(BLOCK), places - F.col("_from")) - 1)
+    blocks = blocks.withColumn("tokens", F.slice("tokens", F.col("_from") - F.col("_first") + 1, F.col("_last") + length + CONTEXT))
+    at = blocks.withColumn(place, F.explode(F.sequence("_first", "_last"))).drop("_from", "_first", "_last")
     seeds = [F.xxhash64(F.lit(m), *[F.get("tokens", F.col(place) + i) for i, c in enumerate(mask) if c == "1"])
              for m, mask in enumerate(MASKS)]
     return at.withColumn("seed", F.explode(F.array(*seeds)))
@@ -72,11 +82,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     null texts. Documents without a leak have no row; rows that repeat a key
     share one.
     """
-    items = save(_seeds(benchmark.where("text is not null").select(
-        "item_id", _word_hashes(F.col("text")).alias("tokens")), "item_at").withColumnRenamed("tokens", "item"), "leak_seeds")
+    length = len(MASKS[0])
+    items = benchmark.where("text is not null").select("item_id", _word_hashes(F.col("text")).alias("tokens"))
+    items = _seeds(items.withColumn("needed", F.least(F.lit(MIN_EQUAL_WORDS), F.size("tokens"))), "item_at")
+    before = F.least("item_at", F.lit(CONTEXT))
+    items = save(items.select("item_id", "needed", "seed", before.alias("item_at"), F.slice(
+        "tokens", F.col("item_at") - before + 1, before + length + CONTEXT).alias("item")), "leak_seeds")
     if items.count() <= BROADCAST_SEEDS:
         items = F.broadcast(items)
-    length = len(MASKS[0])
     asked = _seeds(docs.select("key", _word_hashes(F.col("text")).alias("tokens")), "at")
     hits = asked.join(items, "seed")
     # The stretch of the item around the seed, as far as the document reaches.
@@ -85,8 +98,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     same = F.zip_with(
         F.slice("item", low + 1, high - low), F.slice("tokens", low + F.col("at") - F.col("item_at") + 1, high - low),
         lambda a, b: a == b)
-    hits = hits.select("key", "item_id", F.least(F.lit(MIN_EQUAL_WORDS), F.size("item")).alias("needed"),
-                       (F.col("item_at") - low).alias("start"), same.alias("same"))
+    hits = hits.select("key", "item_id", "needed", (F.col("item_at") - low).alias("start"), same.alias("same"))
     equal, long = F.size(F.filter("same", lambda x: x)), F.size("same")
     # Most hits have too few equal words or are equal enough as a whole; only the others need the search.
     found = F.when(equal < F.col("needed"), None).when(

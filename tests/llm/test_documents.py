@@ -150,6 +150,21 @@ def test_leaks_with_replaced_words(spark):
     assert decontaminate.find_leaks(docs.limit(0), bench).count() == decontaminate.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_leaks_in_very_long_texts(spark, monkeypatch):
+    rng = random.Random(6)
+    fresh = lambda k: [f"w{rng.randrange(10**6)}" for _ in range(k)]
+    item, short = fresh(100_000), fresh(15)
+    excerpts = {at: item[at:at + 12] for at in (0, 240, 250, 256, 270, 99_988)}
+    rows = [(at, " ".join(fresh(245) + part + fresh(9))) for at, part in excerpts.items()]
+    rows += [(-1, " ".join(fresh(50_000) + short + fresh(50_000))), (-2, " ".join(fresh(100_000)))]
+    docs = spark.createDataFrame(rows, "key long, text string")
+    bench = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(short))], "item_id long, text string")
+    found = sorted(decontaminate.find_leaks(docs, bench).collect())
+    assert {r.key: r.item_id for r in found} == {**{at: 7 for at in excerpts}, -1: 8}
+    monkeypatch.setattr(decontaminate, "BROADCAST_SEEDS", 0)
+    assert sorted(decontaminate.find_leaks(docs, bench).collect()) == found
+
+
 def test_leaked_excerpts_from_the_middle_of_an_item(spark):
     rng = random.Random(4)
     fresh = lambda k: [f"w{rng.randrange(5000)}" for _ in range(k)]
