@@ -233,7 +233,7 @@ def similar_sets(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     per input row: doc_id, n_shingles (set size) and component_id, the smallest
     doc_id that can be reached by links. Null, empty and blank texts have an
     empty set and link with nothing. Rows with a null doc_id take part in links
-    but never name a component that has another id.
+    but never name a component that has another id. An empty table gives no rows.
     """
     indexed = save(docs.select("doc_id", "text").mapInArrow(
         _index_documents(n), "doc_id long, size long, class long"), "similar_sets_index")
@@ -255,7 +255,9 @@ def similar_sets(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     involved = save(pairs.select(F.explode(F.array("lead", "class")).alias("class")).distinct().join(first, "class")
                     .select("doc_id").distinct(), "similar_sets_involved")
     texts = docs.select("doc_id", "text").join(broadcast_if_small(involved), "doc_id")
-    texts = save(texts.mapInArrow(_text_classes(n), "class long, text string"), "similar_sets_texts")
+    nameless = docs.where("doc_id is null").select("doc_id", "text").mapInArrow(_text_classes(n), "class long, text string").join(
+        first.where("doc_id is null").select("class"), "class", "left_semi").dropDuplicates(["class"])
+    texts = save(texts.mapInArrow(_text_classes(n), "class long, text string").unionByName(nameless), "similar_sets_texts")
     compared = save(
         pairs.join(texts, "class").join(texts.select(F.col("class").alias("lead"), F.col("text").alias("lead_text")), "lead")
         .mapInArrow(_differences(n, percent), "lead long, class long, size long, near boolean, diff binary"),

@@ -73,6 +73,15 @@ def test_similar_sets_in_parts(docs, monkeypatch):
     assert sorted(similar_sets.similar_sets(docs, 3, 70).collect()) == whole
 
 
+def test_similar_sets_through_rows_without_id(spark):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(4, " ".join(words[:90])), (None, " ".join(words[5:95])), (None, " ".join(words[5:95])), (9, " ".join(words[10:]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = similar_sets.similar_sets(docs, 3, 88).collect()
+    assert len(got) == 4 and {r.component_id for r in got} == {4}
+    assert similar_sets.similar_sets(docs.limit(0), 3, 88).count() == 0
+
+
 @pytest.mark.parametrize("sorted_at_once", [100_000, 3])
 def test_repeated_passages_against_all_windows(docs, texts, sorted_at_once):
     words = [WORDS.findall((t or "").lower()) for t in texts]
