@@ -93,6 +93,7 @@ def statistics_history(store: StatisticsStore) -> DataFrame:
 
     A counter keeps its running total from the day it changes until the day before
     it changes again, so each day's table is put together without the others.
+    Before the first applied day there is no state to return.
     """
     days = sorted(marker["day"] for marker in store.log.committed().values() if "day" in marker)
     place = F.map_from_arrays(F.array(*map(F.lit, days)), F.array(*map(F.lit, range(len(days)))))
@@ -100,7 +101,7 @@ def statistics_history(store: StatisticsStore) -> DataFrame:
     changes = changes.groupBy("origin", "dimension", "key", "first").agg(F.sum("n").alias("n"))
     by_day = Window.partitionBy("origin", "dimension", "key").orderBy("first")
     lasting = changes.withColumns({"n": F.sum("n").over(by_day), "next": F.lead("first", 1, len(days)).over(by_day)})
-    each = lasting.withColumn("day", F.explode(F.sequence("first", F.col("next") - 1)))
+    each = lasting.where(F.col("next") > F.col("first")).withColumn("day", F.explode(F.sequence("first", F.col("next") - 1)))
     each = each.withColumn("as_of", F.get(F.array(*map(F.lit, days)), F.col("day")).cast("date"))
     return pack_maps(each, ["as_of", "origin"], STAT_MAPS)
 

@@ -149,3 +149,9 @@ def test_publishing_reports_storage_errors(spark, tmp_path):
     (tmp_path / "file").write_text("not a folder")
     with pytest.raises(Exception):
         CommitLog(spark, str(tmp_path / "file")).publish("a", {})
+
+
+def test_no_history_before_the_first_batch(spark, tmp_path):
+    stats, tickets, legs = small_tables(spark, [1])
+    store = fold_batches(spark, str(tmp_path / "store"), stats, tickets.limit(0), legs)
+    assert statistics_history(store).count() == 0 and store.table().count() == 1
