@@ -28,6 +28,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyfold.plans.commits import write_fresh
+from skyfold.session import new_run_dir
+
 # Context keys whose cancellation rate is a feature.
 CANCEL_KEYS: tuple[tuple[str, ...], ...] = (
     ("month",), ("year", "month"), ("origin",), ("dest",), ("carrier",), ("dep_hour",),
@@ -56,7 +59,11 @@ def _name(keys: Sequence[str]) -> str:
 
 @dataclass
 class TargetEncoder:
-    """Smoothed per-key label means, fitted on training rows only."""
+    """Smoothed per-key label means, fitted on training rows only.
+
+    The tables are saved when they are fitted. Read back, their true size is known, so
+    Spark sends them to the legs while they are small instead of sorting all legs for each.
+    """
 
     tables: dict[tuple[str, ...], DataFrame]
     prior: float
@@ -66,8 +73,9 @@ class TargetEncoder:
     def fit(cls, train: DataFrame, label: str, keys: Sequence[Sequence[str]],
             strength: float = 20.0) -> "TargetEncoder":
         prior = train.agg(F.avg(label)).first()[0] or 0.0
+        folder = new_run_dir(train.sparkSession, "label_rates")
         tables = {
-            tuple(k): train.groupBy(*k).agg(F.sum(label).alias("_s"), F.count(F.lit(1)).alias("_n"))
+            tuple(k): write_fresh(train.groupBy(*k).agg(F.sum(label).alias("_s"), F.count(F.lit(1)).alias("_n")), f"{folder}/{'__'.join(k)}")
             for k in keys
         }
         return cls(tables, float(prior), strength)

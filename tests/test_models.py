@@ -3,6 +3,7 @@
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from skyfold.operators.models import TargetEncoder
 from skyfold.plans.jobs import predict_arrival_delay, predict_cancellation
 
 
@@ -25,3 +26,13 @@ def test_delay_beats_training_median(spark, sf001):
     err = scored.agg(F.avg(F.abs(F.col("predicted_delay") - F.col("arr_delay"))).alias("model"),
                      F.avg(F.abs(F.lit(median) - F.col("arr_delay"))).alias("base")).first()
     assert err["model"] <= err["base"]
+
+
+def test_rates_reach_the_legs_without_sorting_them(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("id AS leg_id", "id % 7 AS origin", "CAST(id % 2 AS double) AS label")
+    rows.write.parquet(str(tmp_path / "legs"))
+    legs = spark.read.parquet(str(tmp_path / "legs"))
+    rated = TargetEncoder.fit(legs.repartition(3), "label", [("origin",)]).transform(legs)
+    plan = rated._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert rated.count() == 1000
