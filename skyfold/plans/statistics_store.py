@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ from skyfold.plans.commits import CommitLog
 
 START = "start"
 UNIT_SCHEMA = "origin string, dimension string, key string, n bigint"
+COUNTER = ["batch_date", "dimension", "key"]
+DAYS_AT_ONCE = 16
+FLIGHTS_AT_ONCE = 1024
 
 
 class StatisticsStore:
@@ -106,11 +111,43 @@ def statistics_history(store: StatisticsStore) -> DataFrame:
     return pack_maps(each, ["as_of", "origin"], STAT_MAPS)
 
 
+def _attribute(counters: pa.Table, flights: pa.Table) -> pa.Table:
+    """Sum the ``counters`` of some days over the flight numbers of each origin, as products of small matrices."""
+    flight, origins = flights["flight_num"].to_numpy(), flights["origins"].combine_chunks()
+    order = np.argsort(flight)
+    place = np.minimum(np.searchsorted(flight, counters["flight_num"].to_numpy(), sorter=order), max(len(flight) - 1, 0))
+    known = flight[order[place]] == counters["flight_num"].to_numpy() if len(flight) else np.zeros(len(counters), bool)
+    counters, place = counters.filter(pa.array(known)), order[place[known]] if len(flight) else place[known]
+    codes = np.zeros(len(counters), np.int64)
+    for name in COUNTER:
+        values = counters[name].combine_chunks().dictionary_encode(null_encoding="encode")
+        codes = codes * max(len(values.dictionary), 1) + values.indices.to_numpy()
+    _, first, row = np.unique(codes, return_index=True, return_inverse=True)
+    names = origins.flatten().dictionary_encode(null_encoding="encode")
+    owner, column = np.repeat(np.arange(len(flight)), origins.value_lengths().to_numpy()), names.indices.to_numpy()
+    sums, n = np.zeros((len(first), len(names.dictionary))), counters["n"].to_numpy()
+    for start in range(0, len(flight), FLIGHTS_AT_ONCE):
+        mine, theirs = (place // FLIGHTS_AT_ONCE == start // FLIGHTS_AT_ONCE), (owner // FLIGHTS_AT_ONCE == start // FLIGHTS_AT_ONCE)
+        tickets, departs = np.zeros((len(first), FLIGHTS_AT_ONCE)), np.zeros((FLIGHTS_AT_ONCE, sums.shape[1]))
+        np.add.at(tickets, (row[mine], place[mine] - start), n[mine])
+        departs[owner[theirs] - start, column[theirs]] = 1
+        sums += tickets @ departs
+    at, origin = np.nonzero(sums)
+    found = counters.select(COUNTER).take(pa.array(first[at]))
+    return found.append_column("origin", names.dictionary.take(pa.array(origin))).append_column("n", pa.array(sums[at, origin].astype(np.int64)))
+
+
 def airport_statistics_long_by_batch(tickets: DataFrame, legs: DataFrame) -> DataFrame:
-    """Long-form airport statistics per (batch_date, origin)."""
-    per_flight = statistics_long(tickets, ["batch_date", "flight_num"])
-    return (
-        per_flight.join(flight_origins(legs), "flight_num", "inner")
-        .groupBy("batch_date", "origin", "dimension", "key")
-        .agg(F.sum("n").alias("n"))
-    )
+    """Long-form airport statistics per (batch_date, origin).
+
+    A flight number departs from many airports, so a join would turn each counter into
+    hundreds of rows. Some days' counters meet the origins of all flight numbers in one
+    task instead, which adds them up in place.
+    """
+    span = F.floor(F.unix_date("batch_date") / DAYS_AT_ONCE).alias("span")
+    counters = statistics_long(tickets.where("flight_num IS NOT NULL"), ["batch_date", "flight_num"]).select(span, "*")
+    flights = flight_origins(legs).where("flight_num IS NOT NULL").groupBy("flight_num").agg(
+        F.collect_list(F.struct("origin")).alias("origins")).select("flight_num", F.col("origins.origin").alias("origins"))
+    spans = tickets.select(span).distinct()
+    return counters.groupBy("span").cogroup(flights.crossJoin(spans).groupBy("span")).applyInArrow(
+        _attribute, "batch_date date, dimension string, key string, origin string, n bigint")

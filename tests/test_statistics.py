@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyfold.operators.passengers import (
-    STAT_MAPS, airport_statistics, merge_statistics, passenger_bands, ticket_statistics, ticket_violations,
+    STAT_MAPS, airport_statistics, merge_statistics, passenger_bands, statistics_long, ticket_statistics, ticket_violations,
 )
 from skyfold.plans.commits import CommitLog
-from skyfold.plans.statistics_store import fold_batches, statistics_history, upsert_newest_batch
+from skyfold.plans.statistics_store import airport_statistics_long_by_batch, fold_batches, statistics_history, upsert_newest_batch
 from skyfold.streaming.statistics import stream_airport_statistics
 
 TICKETS = ("ticket_id bigint, flight_num int, passenger struct<name:string, gender:string, age:smallint, "
@@ -155,3 +155,16 @@ def test_no_history_before_the_first_batch(spark, tmp_path):
     stats, tickets, legs = small_tables(spark, [1])
     store = fold_batches(spark, str(tmp_path / "store"), stats, tickets.limit(0), legs)
     assert statistics_history(store).count() == 0 and store.table().count() == 1
+
+
+def test_days_are_attributed_without_a_row_per_ticket_and_origin(spark):
+    _, tickets, _ = small_tables(spark, [1, 1, 2, 31])
+    tickets = tickets.unionAll(tickets.selectExpr("ticket_id + 10", "CAST(null AS int)", "passenger", "payer", "batch_date"))
+    tickets = tickets.unionAll(tickets.selectExpr("ticket_id + 20", "flight_num + 1", "named_struct('name', passenger.name, 'gender', CAST(null AS string), 'age', passenger.age, 'revenue', passenger.revenue)", "payer", "batch_date"))
+    legs = spark.range(3000).selectExpr("CAST(id % 1500 + 5 AS int) AS flight_num", "IF(id = 3, null, concat('A', id % 7)) AS origin")
+    got = airport_statistics_long_by_batch(tickets, legs)
+    want = statistics_long(tickets, ["batch_date", "flight_num"]).join(legs.distinct(), "flight_num").groupBy(
+        "batch_date", "origin", "dimension", "key").agg(F.sum("n").alias("n"))
+    rows = lambda df: sorted(map(str, df.select("batch_date", "origin", "dimension", "key", "n").collect()))
+    assert rows(got) == rows(want) and got.count() > 20
+    assert "Inner" not in got._jdf.queryExecution().optimizedPlan().toString()
