@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from skyfold.operators.delays import adjusted_delays, steady_periods
+from skyfold.operators import dependencies as dependency_module
 from skyfold.operators.dependencies import dependencies
 from skyfold.operators.quality import dedupe_legs
 from skyfold.plans import jobs
@@ -97,3 +98,16 @@ def test_dependencies_of_a_small_table(spark):
     assert {tuple(r) for r in dependencies(table, names).collect()} == want
     assert {w[2] for w in want} >= {"c", "d", "f"}
     assert dependencies(table.limit(0), names).collect() == []
+
+
+def test_rules_with_many_exceptions_are_not_counted_in_full(spark, monkeypatch):
+    counted, count = {}, dependency_module._exceptions
+
+    def watched(rows, rules, slices, first, last):
+        counted.setdefault(first, set()).update(rules)
+        return count(rows, rules, slices, first, last)
+
+    monkeypatch.setattr(dependency_module, "_exceptions", watched)
+    table = spark.range(2000).selectExpr("id % 400 AS a", "hash(id) % 5 AS b", "id % 400 % 7 AS c")
+    assert ("a", None, "c", 0) in {tuple(r) for r in dependencies(table, table.columns).collect()}
+    assert (0, 0, 1) in counted[0] and (0, 0, 1) not in counted[16] and (0, 0, 2) in counted[16]
