@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+from skyfold.plans.commits import CommitLog
 from skyfold.sources.ontime import line_errors, parse_lines
-from skyfold.streaming.common import RevisionLog, read_landing, run
+from skyfold.streaming.common import RevisionLog, read_landing, run, state_settings
 
 LINE_SCHEMA = StructType([
     StructField("line_id", LongType()),
@@ -81,8 +82,9 @@ def stream_dedupe_lines(spark: SparkSession, landing_dir: str, out_root: str, ch
     lines = read_landing(spark, landing_dir, LINE_SCHEMA, max_files_per_trigger)
     first = lines.groupBy("line").agg(F.min(F.struct("received_at", "line_id", "file_name")).alias("first"))
     log = RevisionLog(spark, out_root, ["line"])
-    run(first.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(log.sink(lambda batch, _: batch)))
+    with state_settings(spark, on_disk=True):
+        run(first.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
+            .foreachBatch(log.sink(lambda batch, _: batch)))
     revisions = log.log.read_units()
     earliest = revisions.groupBy("line").agg(F.min("first").alias("first"))
     return earliest.select(F.col("first.line_id").alias("line_id"), F.col("first.file_name").alias("file_name"),
