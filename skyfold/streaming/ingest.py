@@ -32,8 +32,8 @@ def ingest_lines(spark: SparkSession, landing_dir: str, records_dir: str, quaran
     records = parse_lines(lines)
     errors = line_errors(lines, keep=("line_id", "file_name", "line"))
     run(records.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_dir}/records")
-        .option("path", records_dir).outputMode("append"))
-    run(errors.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_dir}/quarantine")
+        .option("path", records_dir).outputMode("append"),
+        errors.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_dir}/quarantine")
         .option("path", quarantine_dir).outputMode("append"))
     return spark.read.parquet(records_dir)
 

@@ -40,3 +40,15 @@ def test_line_state_has_no_more_partitions_than_cores(spark, tmp_path, many_part
     first = stream_dedupe_lines(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     assert sorted((r.line_id, r.line) for r in first.collect()) == [(0, "a"), (1, "b")]
     assert state_partitions(tmp_path / "checkpoint") == 8
+
+
+def test_records_and_quarantine_are_written_side_by_side(spark, tmp_path, monkeypatch):
+    from pyspark.sql.streaming import StreamingQuery
+
+    running = []
+    wait = StreamingQuery.awaitTermination
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", lambda query, *a: (running.append((tmp_path / "checkpoint" / "quarantine").exists()), wait(query, *a))[1])
+    land_lines(spark, str(tmp_path / "in"), 0, ["too short"])
+    records = ingest_lines(spark, str(tmp_path / "in"), str(tmp_path / "records"), str(tmp_path / "quarantine"), str(tmp_path / "checkpoint"))
+    assert records.count() == 0 and spark.read.parquet(str(tmp_path / "quarantine")).count() == 1
+    assert running == [True, True]
