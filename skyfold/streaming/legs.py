@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold.operators import fuel
-from skyfold.streaming.common import RevisionLog, read_landing, run
+from skyfold.streaming.common import RevisionLog, read_landing, run, state_settings
 
 
 def stream_daily_counts(spark: SparkSession, landing_dir: str, schema, out_dir: str, checkpoint_dir: str,
@@ -26,8 +26,9 @@ def stream_daily_counts(spark: SparkSession, landing_dir: str, schema, out_dir:
         .agg(F.count(F.lit(1)).alias("legs"))
         .select("origin", F.to_date(F.col("w.start")).alias("day"), "legs")
     )
-    run(counts.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint_dir).option("path", out_dir))
+    with state_settings(spark):
+        run(counts.writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", checkpoint_dir).option("path", out_dir))
     return spark.read.parquet(out_dir)
 
 

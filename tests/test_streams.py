@@ -42,6 +42,20 @@ def test_line_state_has_no_more_partitions_than_cores(spark, tmp_path, many_part
     assert state_partitions(tmp_path / "checkpoint") == 8
 
 
+@pytest.mark.parametrize("name", ["daily"])
+def test_leg_state_has_no_more_partitions_than_cores(spark, tmp_path, many_partitions, name):
+    schema = land_legs(spark, str(tmp_path / "in"))
+    places = (str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    if name == "fuel":
+        prices = spark.createDataFrame([(2007, 1, 2.0, date(2007, 2, 1))], "year int, month int, price double, published_at date")
+        found = stream_monthly_fuel_cost(spark, str(tmp_path / "in"), schema, prices, *places)
+    else:
+        job = {"daily": stream_daily_counts, "ghosts": stream_ghost_repair, "periods": stream_operating_periods}[name]
+        found = job(spark, str(tmp_path / "in"), schema, *places)
+    assert found.count() == {"daily": 12, "fuel": 1, "ghosts": 20, "periods": 1}[name]
+    assert state_partitions(tmp_path / "checkpoint") == 8
+
+
 def test_records_and_quarantine_are_written_side_by_side(spark, tmp_path, monkeypatch):
     from pyspark.sql.streaming import StreamingQuery
 
