@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyfold.operators.periods import add_days, operating_days, operating_periods
 from skyfold.operators.quality import LEG_IDENTITY_EXCLUDED
 from skyfold.plans.commits import CommitLog
-from skyfold.streaming.common import read_landing, run
+from skyfold.streaming.common import read_landing, run, state_settings
 
 
 def stream_operating_periods(spark: SparkSession, landing_dir: str, schema, out_root: str, checkpoint_dir: str,
@@ -21,6 +21,7 @@ def stream_operating_periods(spark: SparkSession, landing_dir: str, schema, out_
     legs = read_landing(spark, landing_dir, schema, max_files_per_trigger)
     new = legs.dropDuplicates([c for c in legs.columns if c not in LEG_IDENTITY_EXCLUDED])
     log = CommitLog(spark, out_root)
-    run(new.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
-        lambda batch, number: log.write_unit(f"{number:020d}", operating_days(batch))))
+    with state_settings(spark, on_disk=True):
+        run(new.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
+            lambda batch, number: log.write_unit(f"{number:020d}", operating_days(batch))))
     return operating_periods(add_days(log.read_units()))
