@@ -42,31 +42,24 @@ def stream_error_counts(spark: SparkSession, landing_dir: str, counts_root: str,
                         max_files_per_trigger: int | None = 1) -> DataFrame:
     """Running error counts per message: error rows and distinct lines.
 
-    A line's errors all arrive with the line, so each micro-batch's counts per
-    message (rows, and distinct lines within the batch) add to the totals so
-    far. The totals table is small (one row per message); each micro-batch
-    appends the new totals of the messages it touched as revisions, and a
-    replayed micro-batch is skipped, so a restart never counts a file twice.
+    A line's errors all arrive with the line, so the counts of each micro-batch (rows,
+    and distinct lines within the batch) add up to the totals. Each micro-batch publishes
+    its own counts, one row per message, without reading earlier ones; a replayed
+    micro-batch is skipped, so a restart never counts a file twice.
     """
     lines = read_landing(spark, landing_dir, LINE_SCHEMA, max_files_per_trigger)
     errors = line_errors(lines, keep=("line_id",))
-    log = RevisionLog(spark, counts_root, ["error"])
+    log = CommitLog(spark, counts_root)
 
-    def fold(batch: DataFrame, batch_id: int) -> DataFrame:
+    def publish(batch: DataFrame, batch_id: int) -> None:
         per_line = batch.groupBy("error", "line_id").agg(F.count(F.lit(1)).alias("_n"))
-        partial = per_line.groupBy("error").agg(F.sum("_n").alias("error_rows"), F.count(F.lit(1)).alias("lines"))
-        previous = log.current()
-        if previous is None:
-            return partial
-        before = previous.select("error", F.col("error_rows").alias("_rows0"), F.col("lines").alias("_lines0"))
-        return partial.join(before, "error", "left").select(
-            "error",
-            (F.col("error_rows") + F.coalesce("_rows0", F.lit(0))).alias("error_rows"),
-            (F.col("lines") + F.coalesce("_lines0", F.lit(0))).alias("lines"),
-        )
+        log.write_unit(f"{batch_id:020d}", per_line.groupBy("error").agg(
+            F.sum("_n").alias("error_rows"), F.count(F.lit(1)).alias("lines")).coalesce(1))
 
-    run(errors.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(log.sink(fold)))
-    return log.current()
+    with state_settings(spark):
+        run(errors.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(publish))
+    counts = log.read_units()
+    return counts and counts.groupBy("error").agg(F.sum("error_rows").alias("error_rows"), F.sum("lines").alias("lines"))
 
 
 def stream_dedupe_lines(spark: SparkSession, landing_dir: str, out_root: str, checkpoint_dir: str,

@@ -56,6 +56,15 @@ def test_leg_state_has_no_more_partitions_than_cores(spark, tmp_path, many_parti
     assert state_partitions(tmp_path / "checkpoint") == 8
 
 
+def test_error_counts_of_a_batch_do_not_hold_earlier_ones(spark, tmp_path):
+    for wave in range(2):
+        land_lines(spark, str(tmp_path / "in"), 10 * wave, ["too short", "also, short"])
+        found = stream_error_counts(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+        assert [tuple(r) for r in found.collect()] == [("Wrong Field Count", 2 * wave + 2, 2 * wave + 2)]
+    published = [spark.read.parquet(str(p)).collect() for p in (tmp_path / "out" / "data").iterdir()]
+    assert [r.lines for rows in published for r in rows] == [2, 2]
+
+
 def test_records_and_quarantine_are_written_side_by_side(spark, tmp_path, monkeypatch):
     from pyspark.sql.streaming import StreamingQuery
 
