@@ -42,7 +42,7 @@ def test_line_state_has_no_more_partitions_than_cores(spark, tmp_path, many_part
     assert state_partitions(tmp_path / "checkpoint") == 8
 
 
-@pytest.mark.parametrize("name", ["daily", "ghosts", "periods"])
+@pytest.mark.parametrize("name", ["daily", "fuel", "ghosts", "periods"])
 def test_leg_state_has_no_more_partitions_than_cores(spark, tmp_path, many_partitions, name):
     schema = land_legs(spark, str(tmp_path / "in"))
     places = (str(tmp_path / "out"), str(tmp_path / "checkpoint"))
