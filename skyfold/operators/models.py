@@ -37,6 +37,9 @@ CANCEL_KEYS: tuple[tuple[str, ...], ...] = (
     ("flight_date",), ("flight_date", "origin"), ("flight_date", "dest"),
 )
 
+# A table of label rates goes to the legs up to this many rows (about 100 MB in memory).
+ROWS_TO_SEND = 1_000_000
+
 
 def schedule_columns(legs: DataFrame) -> DataFrame:
     """Add the derived schedule keys used by the models."""
@@ -61,8 +64,8 @@ def _name(keys: Sequence[str]) -> str:
 class TargetEncoder:
     """Smoothed per-key label means, fitted on training rows only.
 
-    The tables are saved when they are fitted. Read back, their true size is known, so
-    Spark sends them to the legs while they are small instead of sorting all legs for each.
+    The tables are saved when they are fitted. Read back, their rows are cheap to count, so
+    they are sent to the legs up to a fixed size instead of shuffling all legs for each.
     """
 
     tables: dict[tuple[str, ...], DataFrame]
@@ -87,7 +90,7 @@ class TargetEncoder:
         """Add one ``rate_*`` column per key. With ``label`` (training rows), each
         row's own label is left out of its rate."""
         for keys, table in self.tables.items():
-            df = df.join(table, list(keys), "left")
+            df = df.join(F.broadcast(table) if table.count() <= ROWS_TO_SEND else table, list(keys), "left")
             s, n = F.coalesce(F.col("_s"), F.lit(0.0)), F.coalesce(F.col("_n"), F.lit(0))
             if label is not None:
                 s, n = s - F.col(label), n - 1

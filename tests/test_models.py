@@ -36,3 +36,18 @@ def test_rates_reach_the_legs_without_sorting_them(spark, tmp_path):
     plan = rated._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert rated.count() == 1000
+
+
+def test_rates_above_the_session_limit_are_sent_to_the_legs(spark, tmp_path):
+    spark.range(20000).selectExpr("id AS leg_id", "id % 9000 AS origin", "CAST(id % 2 AS double) AS label").write.parquet(str(tmp_path / "legs"))
+    legs = spark.read.parquet(str(tmp_path / "legs"))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1k")
+    try:
+        rated = TargetEncoder.fit(legs, "label", [("origin",)]).transform(legs)
+        plan = rated._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert rated.where("rate_origin BETWEEN 0 AND 1").count() == 20000
+    finally:
+        spark.conf.set(limit, before)
