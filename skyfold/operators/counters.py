@@ -56,9 +56,16 @@ def explode_maps(df: DataFrame, keys: Sequence[str], map_cols: Sequence[str]) ->
     return df.select(*keys, F.inline(F.concat(*parts, placeholder)))
 
 
-def pack_maps(long: DataFrame, keys: Sequence[str], map_cols: Sequence[str]) -> DataFrame:
+def pack_maps(long: DataFrame, keys: Sequence[str], map_cols: Sequence[str], series: str | None = None) -> DataFrame:
     """Inverse of :func:`explode_maps` after summing: one row per group with one
-    map per dimension (empty when the dimension has no entries)."""
+    map per dimension (empty when the dimension has no entries).
+
+    With ``series``, ``n`` is an array of growing totals, in one row per counter. Each of
+    its places gives a row, numbered from 0 in the column ``series``, from the first place
+    on where the group has a count (a NULL ``dimension`` stands for the whole series).
+    """
+    if series:
+        return _pack_series(long, keys, map_cols, series)
     summed = (
         long.groupBy(*keys, "dimension", "key").agg(F.sum("n").alias("n"))
     )
@@ -70,6 +77,20 @@ def pack_maps(long: DataFrame, keys: Sequence[str], map_cols: Sequence[str]) ->
     return summed.groupBy(*keys).agg(*aggs)
 
 
+def _pack_series(long: DataFrame, keys: Sequence[str], map_cols: Sequence[str], series: str) -> DataFrame:
+    entries = [F.array_sort(F.collect_list(F.when((F.col("dimension") == c) & F.col("key").isNotNull(), F.struct("key", "n")))).alias(c)
+               for c in map_cols]
+    first = F.when(F.col("dimension").isNull(), 0).otherwise(F.size(F.filter("n", lambda n: n <= 0)))
+    groups = long.groupBy(*keys).agg(F.min(first).alias("_first"), F.max(F.size("n")).alias("_size"), *entries).where("_first < _size")
+
+    def maps(place: Column) -> Column:
+        at = [F.transform(c, lambda e: _entries(e["key"], F.get(e["n"], place))) for c in map_cols]
+        return F.struct(place.alias(series), *(
+            F.map_from_entries(F.filter(a, lambda e: e["value"] > 0)).cast(MAP_TYPE).alias(c) for a, c in zip(at, map_cols)))
+
+    return groups.select(*keys, F.inline(F.transform(F.sequence("_first", F.col("_size") - 1), maps)))
+
+
 def merge_count_maps(df: DataFrame, keys: Sequence[str], map_cols: Sequence[str]) -> DataFrame:
     """Per group, the key-wise sum of the counter maps of all its rows."""
     return pack_maps(explode_maps(df, keys, map_cols), keys, map_cols)

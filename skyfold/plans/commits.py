@@ -16,10 +16,13 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+PUBLISHERS = 16
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -43,14 +46,14 @@ class CommitLog:
         if not fs.exists(path):
             return {}
         out = {}
+        buffered, characters = jvm.java.io.BufferedReader, jvm.java.io.InputStreamReader
         for status in fs.listStatus(path):
             name = status.getPath().getName()
             if name.startswith(".") or name.startswith("_"):
                 continue
             stream = fs.open(status.getPath())
             try:
-                reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-                out[name] = json.loads(reader.readLine())
+                out[name] = json.loads(buffered(characters(stream, "UTF-8")).readLine())
             finally:
                 stream.close()
         return out
@@ -83,6 +86,11 @@ class CommitLog:
             return False
         return True
 
+    def publish_all(self, payloads: dict[str, dict]) -> None:
+        """Publish many units side by side, each with a marker of its own, in no fixed order."""
+        with ThreadPoolExecutor(PUBLISHERS) as pool:
+            list(pool.map(self.publish, payloads, payloads.values()))
+
     def write_unit(self, unit: str, df: DataFrame, payload: dict | None = None) -> dict | None:
         """Write ``df`` for ``unit`` and publish it; returns the marker payload, or
         None when the unit was already published (its data is then left as is)."""

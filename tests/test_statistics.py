@@ -133,6 +133,26 @@ def test_new_day_after_a_run_with_nothing_new(spark, tmp_path):
     assert history == {"2007-01-01": 7, "2007-01-02": 8, "2007-01-03": 10, "2007-01-04": 11}
 
 
+def test_days_share_the_rows_of_their_counters(spark, tmp_path):
+    stats, tickets, legs = small_tables(spark, [1, 1, 2, 3])
+    fold_batches(spark, str(tmp_path / "store"), stats, tickets, legs)
+    stored = spark.read.parquet(*map(str, (tmp_path / "store" / "data").glob("days-*")))
+    assert sorted(r.dimension for r in stored.collect()) == sorted(STAT_MAPS)
+
+
+def test_a_stop_leaves_no_day_applied_without_an_earlier_one(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "store")
+    stats, tickets, legs = small_tables(spark, [1, 1, 2, 3, 31])
+    history = lambda store: {str(r.as_of): r.gender_counts["F"] for r in statistics_history(store).collect()}
+    with monkeypatch.context() as stop:
+        stop.setattr(CommitLog, "publish_all", lambda log, units: [log.publish(u, p) for u, p in units.items() if u != "2007-01-02"])
+        store = fold_batches(spark, root, stats, tickets, legs)
+    assert history(store) == {"2007-01-01": 7} and store.table().first().gender_counts == {"F": 7}
+    store = fold_batches(spark, root, stats, tickets, legs)
+    assert history(store) == {"2007-01-01": 7, "2007-01-02": 8, "2007-01-03": 9, "2007-01-31": 10}
+    assert store.table().first().gender_counts == {"F": 10}
+
+
 def test_stream_keeps_a_day_that_arrives_in_two_files(spark, tmp_path):
     stats, tickets, legs = small_tables(spark, [1, 1, 1])
     args = (spark, str(tmp_path / "in"), tickets.schema, stats, legs, str(tmp_path / "store"), str(tmp_path / "checkpoint"))
