Count rare words in groups when the quality rules learn common words

Symptom: document_quality shuffled a row for nearly every distinct word of every task, only to find ten common words per language.
Evidence: on 0.51 GB of documents the count wrote 17.4 million rows, 328 MB, to the shuffle; one task held up to 84 MB for it.
Fix: likely words from a 1 % sample are counted one by one, all others in groups by hash. A group bounds each of its words, so the words found are exact; a language where a group could hold a common word is counted in full.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 580 -> 446 s, shuffle 0.26 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.84 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 134 -> 70 MB; at 6 GB of input CPU 4243 -> 3535 s, shuffle 1.82 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 12.35 -> 18.38 GB, longest task 52 -> 46 s, peak JVM execution memory of a task 235 -> 75 MB; with hot keys, at 0.6 GB of input CPU 331 -> 365 s, shuffle 0.11 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.55 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 84 -> 71 MB.

@@ -19,6 +19,9 @@ from skyfold.llm.common import save, words
 from skyfold.sources.tables import read_table
 
 COMMON = 10
+SAMPLE = 0.01  # of the documents, to find likely common words
+LIKELY = 10  # words counted one by one for each common word wanted
+GROUPS = 8192  # of all other words, per language
 CLASSES = ("lower", "upper", "digit", "point", "other")
 
 MAX_CHAR_DISTANCE = 0.20
@@ -28,16 +31,42 @@ MIN_WORDS = 40
 WINDOW = 5  # words; describe() joins runs of two and four to it
 
 
+def _document_words(docs: DataFrame) -> DataFrame:
+    """The distinct words of each document, one per row, with its language."""
+    return docs.select("lang", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
+
+
+def _most_common(found: DataFrame, each: int) -> list[str]:
+    counts = found.groupBy("lang", "word").agg(F.count("*").alias("n"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    best = counts.withColumn("place", place).where(F.col("place") <= each).select("word").distinct().collect()
+    return [r["word"] for r in best]
+
+
 def common_words(docs: DataFrame, each: int = COMMON) -> list[str]:
     """The words that stand in most documents of each language, ``each`` per language; ties go by the alphabet.
 
     A document counts a word once, so junk that repeats a word does not make it common.
+
+    Nearly all distinct words are rare, and counting each of them would shuffle most of the
+    text. So only likely words, found in a sample, are counted one by one, and all others in
+    groups by hash. No word has more documents than its group: where every group has fewer
+    than the likely words, these are the answer. Languages where one has not are counted in full.
     """
-    found = docs.where("lang is not null").select("lang", F.explode(F.array_distinct(words(F.col("text")))).alias("word")).groupBy(
-        "lang", "word").agg(F.count("*").alias("n"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    best = found.withColumn("place", place).where(F.col("place") <= each).select("word").distinct().collect()
-    return sorted(r["word"] for r in best)
+    docs = docs.where("lang is not null")
+    likely = F.col("word").isin(_most_common(_document_words(docs.sample(SAMPLE, seed=1)), LIKELY * each))
+    counts = _document_words(docs).groupBy(
+        "lang", F.when(likely, F.col("word")).alias("word"), F.when(~likely, F.pmod(F.xxhash64("word"), F.lit(GROUPS))).alias("group")).agg(
+        F.count("*").alias("n"))
+    # Groups have no word and go before likely words with the same count.
+    place = F.count("word").over(Window.partitionBy("lang").orderBy(F.desc("n"), F.asc_nulls_first("word")))
+    best = counts.withColumn("place", place).where(
+        F.col("place") <= F.when(F.col("word").isNull(), each - 1).otherwise(each)).select("lang", "word").distinct().collect()
+    unsure = {r["lang"] for r in best if r["word"] is None}
+    found = {r["word"] for r in best if r["lang"] not in unsure}
+    if unsure:
+        found.update(_most_common(_document_words(docs.where(F.col("lang").isin(*unsure))), each))
+    return sorted(found)
 
 
 def _base(docs: DataFrame, common: Sequence[str]) -> DataFrame:

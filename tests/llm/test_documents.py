@@ -204,6 +204,39 @@ def test_quality_counts(spark, texts):
         assert not (r.kept and r.base_failed)
 
 
+def shuffled_rows(plan):
+    """Rows written by all shuffles of an executed plan."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(shuffled_rows(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+@pytest.mark.parametrize("groups", [quality.GROUPS, 1])
+def test_common_words_without_a_shuffled_row_for_each_rare_word(spark, monkeypatch, groups):
+    monkeypatch.setattr(quality, "GROUPS", groups)
+    rng = random.Random(5)
+    usual = [f"u{i}" for i in range(15)]
+    rows = [(i if i % 7 else None, " ".join([w for k, w in enumerate(usual) if rng.random() < 0.9 - k / 40] + [f"r{i}x{k}" for k in range(60)]), "en", "s") for i in range(2000)]
+    rows += [(1, "b a a", "fi", "s"), (1, "b a a", "fi", "s"), (2, "c b d", "fi", "s"), (3, None, "fi", "s"), (4, "", "sv", "s"), (5, "z z", None, "s"), (6, None, None, None)]
+    counts = defaultdict(Counter)
+    for _, text, lang, _ in rows:
+        if lang:
+            counts[lang].update(set((text or "").split()))
+    docs = save(spark.createDataFrame(rows, SCHEMA).coalesce(2), "few_files")
+    ran = []
+    collect = type(docs).collect
+    monkeypatch.setattr(type(docs), "collect", lambda df: (collect(df), ran.append(df._jdf.queryExecution().executedPlan()))[0])
+    for each in (3, 10):
+        assert quality.common_words(docs, each) == sorted({w for c in counts.values() for w, _ in sorted(c.items(), key=lambda x: (-x[1], x[0]))[:each]})
+    if groups > 1:  # a single group could hold a common word, so all words are counted
+        assert sum(map(shuffled_rows, ran)) < len(counts["en"])
+    assert quality.common_words(docs.where("lang is null")) == []
+
+
 def test_quality_keeps_clean_text_only(spark):
     rng = random.Random(7)
     common = "the of and to in is that for it this".split()
