@@ -2,6 +2,7 @@ from datetime import date, datetime
 
 import pytest
 
+from skyfold.streaming import common, ingest
 from skyfold.streaming.ingest import LINE_SCHEMA, ingest_lines, stream_dedupe_lines, stream_error_counts
 from skyfold.streaming.ghosts import stream_ghost_repair
 from skyfold.streaming.legs import stream_daily_counts, stream_monthly_fuel_cost
@@ -42,6 +43,21 @@ def test_line_state_has_no_more_partitions_than_cores(spark, tmp_path, many_part
     assert state_partitions(tmp_path / "checkpoint") == 8
 
 
+def test_lines_are_kept_without_a_second_lookup_also_after_a_restart_of_older_state(spark, tmp_path, monkeypatch):
+    started = []
+    monkeypatch.setattr(ingest, "run", lambda *writers: started.extend(common.run(*writers)))
+    places = [str(tmp_path / name) for name in ("in", "out", "checkpoint")]
+    land_lines(spark, places[0], 10, ["a", "b", None, "a", ""])
+    with monkeypatch.context() as older:
+        older.setitem(common.ON_DISK, "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
+        stream_dedupe_lines(spark, *places)
+    land_lines(spark, places[0], 5, ["b", "c", "c", None])
+    first = stream_dedupe_lines(spark, *places)
+    assert {(r.line_id, r.line) for r in first.collect()} == {(10, "a"), (5, "b"), (8, None), (14, ""), (6, "c")} and first.count() == 5
+    looked_up = [p["stateOperators"][0]["customMetrics"]["rocksdbGetCount"] for p in started[-1].recentProgress if p["numInputRows"]]
+    assert looked_up == [0]  # by the writing side
+
+
 @pytest.mark.parametrize("name", ["daily", "fuel", "ghosts", "periods"])
 def test_leg_state_has_no_more_partitions_than_cores(spark, tmp_path, many_partitions, name):
     schema = land_legs(spark, str(tmp_path / "in"))
